@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from tracklens.plans.history_sql import STATEMENTS as HISTORY
+
 HERE = Path(__file__).parent
 
 # Relations a statement may read, and the file that defines each.
@@ -16,6 +18,7 @@ PIECES = {
     "snapshot_rows": "snapshot_rows.sql",
     "feature_catalog": "feature_catalog.sql",
     "observations": "observations.sql",
+    "snapshots": "snapshots.sql",
 }
 
 # What each piece needs before it.
@@ -23,6 +26,7 @@ NEEDS = {
     "snapshot_rows": [],
     "feature_catalog": [],
     "observations": ["snapshot_rows", "feature_catalog"],
+    "snapshots": [],
 }
 
 
@@ -66,7 +70,9 @@ def statement(name: str) -> str:
         return _with(["observations"], "SELECT * FROM observations")
     if name == "feature_profile":
         return _with(["observations"], _text("date_profile.sql"))
+    if name in HISTORY:
+        return _with(["snapshot_rows", "snapshots"], HISTORY[name].strip())
     raise KeyError(name)
 
 
-NAMES = ["snapshot_playlist", "feature_catalog", "enrich_snapshot", "feature_profile"]
+NAMES = ["snapshot_playlist", "feature_catalog", "enrich_snapshot", "feature_profile", *HISTORY]
