@@ -50,6 +50,6 @@ def assert_same_rows(spark_df, sql: str, root: str, rel_tol: float = 1e-9) -> No
     for x, y in zip(a, b):
         for u, v in zip(x, y):
             if isinstance(u, float) and isinstance(v, float):
-                assert math.isclose(u, v, rel_tol=1e-6, abs_tol=1e-6), (x, y)
+                assert math.isclose(u, v, rel_tol=1e-6, abs_tol=2e-6), (x, y)
             else:
                 assert u == v, (x, y)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pathlib import Path
 
 from tracklens.plans.history_sql import STATEMENTS as HISTORY
+from tracklens.plans.more_sql import DERIVED, STATEMENTS as MORE
 
 HERE = Path(__file__).parent
 
@@ -19,6 +20,8 @@ PIECES = {
     "feature_catalog": "feature_catalog.sql",
     "observations": "observations.sql",
     "snapshots": "snapshots.sql",
+    "lookup_records": "lookup_records.sql",
+    "text_lines": "text_lines.sql",
 }
 
 # What each piece needs before it.
@@ -27,6 +30,10 @@ NEEDS = {
     "feature_catalog": [],
     "observations": ["snapshot_rows", "feature_catalog"],
     "snapshots": [],
+    "lookup_records": [],
+    "text_lines": [],
+    "measure_long": ["observations"],
+    "profile": ["observations"],
 }
 
 
@@ -36,6 +43,10 @@ def _text(file: str) -> str:
 
 
 def _piece(name: str) -> str:
+    if name == "profile":
+        return _text("date_profile.sql")
+    if name in DERIVED:
+        return DERIVED[name].strip()
     return _text(PIECES[name])
 
 
@@ -50,6 +61,8 @@ def _with(names: list[str], final: str) -> str:
 
     for n in names:
         visit(n)
+    if not order:
+        return final
     ctes = ",\n".join(f"{n} AS (SELECT * FROM (\n{_piece(n)}\n))" for n in order)
     if final.lstrip().upper().startswith("WITH "):
         return f"WITH {ctes},\n{final.lstrip()[5:]}"
@@ -72,7 +85,13 @@ def statement(name: str) -> str:
         return _with(["observations"], _text("date_profile.sql"))
     if name in HISTORY:
         return _with(["snapshot_rows", "snapshots"], HISTORY[name].strip())
+    if name in MORE:
+        needs, body = MORE[name]
+        if body in BASE:
+            return statement(body)
+        return _with(list(needs), body.strip())
     raise KeyError(name)
 
 
-NAMES = ["snapshot_playlist", "feature_catalog", "enrich_snapshot", "feature_profile", *HISTORY]
+BASE = ["snapshot_playlist", "feature_catalog", "enrich_snapshot", "feature_profile"]
+NAMES = [*BASE, *HISTORY, *MORE]
