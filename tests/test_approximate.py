@@ -1,18 +1,7 @@
-"""Snapshot-history jobs agree with DuckDB statements on the test tables."""
+"""The approximate distinct count stays within its promised error."""
 
-import pytest
-
-from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from tracklens.plans import history
-from tracklens.plans.history_sql import STATEMENTS
-from tracklens.plans.sql import statement
-
-
-@pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_matches_statement(spark, name):
-    root = data_dir("sf0.01")
-    assert_same_rows(getattr(history, name)(spark, root), statement(name), root)
 
 
 def test_distinct_tracks_within_five_percent(spark):

@@ -41,3 +41,17 @@ def unique_subdir(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def use_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write below the shared work folder.
+
+    A checkpoint folder the session already names is kept; one is set only
+    where none is set.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    path = f"{shared_dir(spark)}/checkpoints"
+    spark.sparkContext.setCheckpointDir(path)
+    return path

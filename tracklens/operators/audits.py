@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklens.functions.planning import bounded_broadcast
 from tracklens.operators.snapshot import kept_pages
 
 
@@ -16,7 +15,7 @@ def page_gaps(pages: DataFrame) -> DataFrame:
     generated per snapshot, so the work is bounded by the playlist's length,
     and matched against the kept pages with an anti-join.
     """
-    kept = kept_pages(pages)
+    kept = kept_pages(pages, ("total", "page_limit"))
     per_snap = kept.groupBy("playlist_uri", "snapshot_date").agg(
         F.max("total").alias("total"), F.max("page_limit").alias("step")
     )

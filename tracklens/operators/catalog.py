@@ -1,9 +1,9 @@
 """Landed audio-feature lookups to a typed, dated feature catalog.
 
 A lookup row holds the raw JSON response for up to 100 tracks. The body is
-split into records with ``from_json`` to an array of JSON texts, so one bad
-record never spoils its neighbours; each record is then read by field name
-and cast to its stored type.
+parsed once with ``from_json`` into an array of records whose fields are all
+read as text, by name and whatever their order; each field is then cast to
+its stored type, so a value that is not a number nulls only its own field.
 """
 
 from __future__ import annotations
@@ -31,6 +31,13 @@ def parsed_bodies(responses: DataFrame) -> DataFrame:
     )
 
 
+def parsed_records(responses: DataFrame) -> DataFrame:
+    """Each lookup with its body as an array of text-field records (null if unparsable)."""
+    return responses.select(
+        *REQUEST_COLUMNS, F.from_json("body", T.ArrayType(RECORD_TEXT)).alias("records")
+    )
+
+
 def lookup_records(responses: DataFrame) -> DataFrame:
     """One row per record of each lookup, in array order.
 
@@ -39,15 +46,11 @@ def lookup_records(responses: DataFrame) -> DataFrame:
     ``raw`` (the record's fields as text, for validation). Repeated copies of
     a request are not removed here.
     """
-    exploded = parsed_bodies(responses).select(
-        *REQUEST_COLUMNS, F.posexplode("records").alias("idx", "record")
-    )
-    fields = F.from_json("record", RECORD_TEXT)
-    with_fields = exploded.select(*REQUEST_COLUMNS, "idx", "record", fields.alias("raw"))
-    return with_fields.select(
+    exploded = parsed_records(responses).select(*REQUEST_COLUMNS, F.posexplode("records").alias("idx", "raw"))
+    return exploded.select(
         *REQUEST_COLUMNS,
         "idx",
-        F.col("record").isNull().alias("is_null"),
+        F.col("raw").isNull().alias("is_null"),
         F.col("raw.uri").alias("uri"),
         *[cast_feature(f, F.col("raw").getField(f)).alias(f) for f in FEATURES],
         "raw",
@@ -92,7 +95,7 @@ def quarantined_lookups(responses: DataFrame) -> DataFrame:
     URI 'no_uri'. Repeated copies of a request count once.
     """
     distinct = responses.dropDuplicates(["request_id"])
-    bodies = parsed_bodies(distinct)
+    bodies = parsed_records(distinct)
     bad_bodies = bodies.where(F.col("records").isNull()).select(
         *REQUEST_COLUMNS, F.lit(None).cast("int").alias("idx"), F.lit("bad_body").alias("reason")
     )

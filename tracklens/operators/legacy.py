@@ -44,7 +44,7 @@ def positional_records(responses: DataFrame, snapshots: DataFrame) -> DataFrame:
     records are numbered by batch, then array position, nulls included. The
     numbering uses per-batch offsets from a window over one row per batch.
     """
-    wanted = responses.join(bounded_broadcast(snapshots.select("playlist_uri", "snapshot_date").distinct()), ["playlist_uri", "snapshot_date"], "left_semi")
+    wanted = responses.join(snapshots.select("playlist_uri", "snapshot_date"), ["playlist_uri", "snapshot_date"], "left_semi")
     batches = wanted.groupBy("playlist_uri", "snapshot_date", "batch_no").agg(
         F.max_by(F.struct("requested_at", "body"), F.struct("requested_at", "request_id")).alias("b")
     )
@@ -53,14 +53,14 @@ def positional_records(responses: DataFrame, snapshots: DataFrame) -> DataFrame:
         "snapshot_date",
         "batch_no",
         F.col("b.requested_at").alias("requested_at"),
-        F.from_json("b.body", T.ArrayType(T.StringType())).alias("records"),
+        F.from_json("b.body", T.ArrayType(RECORD_TEXT)).alias("records"),
     ).withColumn("n", F.coalesce(F.size("records"), F.lit(0)))
     w = Window.partitionBy("playlist_uri", "snapshot_date").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parsed.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0)))
     exploded = offsets.select(
         "playlist_uri", "snapshot_date", "requested_at", "offset", F.posexplode("records").alias("pos", "record")
     )
-    fields = F.from_json("record", RECORD_TEXT)
+    fields = F.col("record")
     return exploded.select(
         "playlist_uri",
         "snapshot_date",

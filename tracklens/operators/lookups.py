@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklens.operators.catalog import RECORD_TEXT, REQUEST_COLUMNS, parsed_bodies, valid_records
+from tracklens.operators.catalog import parsed_records, valid_records
 from tracklens.schemas import FEATURES
 
 RECORD_ORDER = ["requested_at", "request_id", "idx"]
@@ -22,9 +22,9 @@ def validate_lookups(responses: DataFrame) -> DataFrame:
     the parsed array, so it needs no explode and no shuffle beyond dropping
     repeated copies.
     """
-    bodies = parsed_bodies(responses.dropDuplicates(["request_id"]))
+    bodies = parsed_records(responses.dropDuplicates(["request_id"]))
     recs = F.col("records")
-    parsed = F.transform(recs, lambda r: F.from_json(r, RECORD_TEXT))
+    parsed = recs
 
     def bad(p: Column) -> Column:
         broken = p.getField("uri").isNull()

@@ -18,18 +18,16 @@ from tracklens.schemas import SNAPSHOT_COLUMNS
 PAGE_KEY = ["playlist_uri", "snapshot_date", "page_offset"]
 
 
-def kept_pages(pages: DataFrame) -> DataFrame:
+def kept_pages(pages: DataFrame, columns: tuple[str, ...] = ("items",)) -> DataFrame:
     """One page per (playlist_uri, snapshot_date, page_offset).
 
     The fetch with the latest ``fetched_at`` wins, ties going to the larger
     ``fetch_id``; exact copies collapse on the way. This is a grouped
     ``max_by``, so each map task already drops the losing fetches before the
-    shuffle.
+    shuffle. Only ``columns`` (plus ``fetch_id``) travel with the winner, so
+    the shuffle carries no page field the caller does not use.
     """
-    winner = F.max_by(
-        F.struct("fetch_id", "fetched_at", "page_limit", "total", "source_key", "items"),
-        F.struct("fetched_at", "fetch_id"),
-    )
+    winner = F.max_by(F.struct("fetch_id", *columns), F.struct("fetched_at", "fetch_id"))
     return pages.groupBy(*PAGE_KEY).agg(winner.alias("p")).select(*PAGE_KEY, "p.*")
 
 

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tracklens.functions.planning import use_checkpoint_dir
 from tracklens.operators import features as feat
 from tracklens.operators import lookups
 from tracklens.operators import snapshot as snap
 from tracklens.operators import stats
 from tracklens.operators.catalog import feature_catalog as build_catalog
+from tracklens.operators.catalog import valid_records
 from tracklens.operators.enrich import enrich
-from tracklens.plans.core import catalog, observations, snapshot_rows
+from tracklens.plans.core import catalog, observations
 from tracklens.schemas import FEATURES
 from tracklens.sources.tables import Tables
 
@@ -117,15 +122,12 @@ def track_clusters(spark: SparkSession, root: str, k: int = 6, seed: int = 7) ->
     observations together with the cluster's mean energy, danceability and
     tempo.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-
     t = Tables(spark, root)
-    from tracklens.operators.catalog import valid_records
-
     latest = lookups.current_features(valid_records(t.feature_responses))
-    complete = latest.dropna(subset=FEATURES)
+    # k-means passes over its input many times: store the (one row per track)
+    # training set once, cutting its lineage in the shared checkpoint folder.
+    use_checkpoint_dir(spark)
+    complete = latest.dropna(subset=FEATURES).checkpoint()
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),
@@ -141,7 +143,5 @@ def track_clusters(spark: SparkSession, root: str, k: int = 6, seed: int = 7) ->
         F.avg("danceability").alias("mean_danceability"),
         F.avg("tempo").alias("mean_tempo"),
     )
-    from pyspark.sql import Window
-
     share = F.col("entries") / F.sum("entries").over(Window.partitionBy("date"))
     return per_day.select("date", "cluster", "entries", share.alias("share"), "mean_energy", "mean_danceability", "mean_tempo")

@@ -55,7 +55,10 @@ def write_feature_snapshot(spark: SparkSession, root: str, day: str | None = Non
 def write_single_csv(spark: SparkSession, root: str) -> DataFrame:
     """Write the feature profile twice as one headed CSV file and read it back."""
     path = unique_subdir(spark, "profile-csv")
-    profile = feature_profile(spark, root)
+    # The profile is computed once into a stored table; both CSV writes read it.
+    table = f"{path}-table"
+    feature_profile(spark, root).write.mode("overwrite").parquet(table)
+    profile = spark.read.parquet(table)
     sink.write_single_csv(profile, path)
     sink.write_single_csv(profile, path)
     return sink.read_csv(spark, path, sink.STATS_SCHEMA)
@@ -151,21 +154,26 @@ def current_feature_catalog_upsert(spark: SparkSession, root: str, chunks: int =
     equals a single merge of everything.
     """
     base = unique_subdir(spark, "current-features")
-    records = valid_records(Tables(spark, root).feature_responses).select(
-        "uri", "requested_at", "request_id", "idx", "lookup_date", *FEATURES
-    )
-    days = sorted(r[0] for r in records.select("lookup_date").distinct().collect())
+    responses = Tables(spark, root).feature_responses
+    days = sorted(r[0] for r in responses.select(F.to_date("requested_at").alias("d")).distinct().collect())
     size = max(1, -(-len(days) // chunks))
     groups = [days[i : i + size] for i in range(0, len(days), size)]
     if groups:
         groups.append(groups[-1])
+    cols = ["uri", "requested_at", "request_id", "idx", *FEATURES]
     version = None
     for n, group in enumerate(groups):
-        updates = records.where(F.col("lookup_date").isin(group))
+        # A range on requested_at reaches the Parquet scan, so each merge
+        # parses only the lookups of its own days.
+        start = F.lit(group[0]).cast("timestamp_ntz")
+        end = F.date_add(F.lit(group[-1]), 1).cast("timestamp_ntz")
+        day_lookups = responses.where((F.col("requested_at") >= start) & (F.col("requested_at") < end))
+        updates = valid_records(day_lookups).select(*cols)
         current = spark.read.parquet(version) if version else updates.limit(0)
         merged = lookups.merge_current(current, updates)
         version = f"{base}/v={n}"
         merged.write.mode("overwrite").parquet(version)
     if version is None:
-        return records.limit(0).select("uri", F.col("requested_at").alias("last_lookup"), *FEATURES)
+        empty = valid_records(responses).limit(0)
+        return empty.select("uri", F.col("requested_at").alias("last_lookup"), *FEATURES)
     return spark.read.parquet(version).select("uri", F.col("requested_at").alias("last_lookup"), *FEATURES)

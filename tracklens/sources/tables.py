@@ -16,9 +16,27 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry heavy per-row work (JSON bodies to parse).
+PARSE_HEAVY = {"feature_responses"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin an under-split scan over the cluster's cores.
+
+    A table stored as few large row groups scans as few tasks, which then
+    parse alone. Only then is a round-robin shuffle added; a large input
+    already scans as many splits and passes through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed table from ``root`` with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    df = spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    return spread(df) if name in PARSE_HEAVY else df
 
 
 class Tables:
