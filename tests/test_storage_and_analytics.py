@@ -142,6 +142,17 @@ def test_lower_median_matches_definition(spark):
     assert got == {"a": 2.0, "b": 5.0, "c": 2.0}
 
 
+def test_lower_median_is_exact_on_large_groups_with_ties(spark):
+    rng = np.random.default_rng(5)
+    keys = rng.integers(0, 4, 60_000)
+    values = np.round(rng.gamma(2.0, 50.0, 60_000), 0)
+    df = spark.createDataFrame(pd.DataFrame({"k": keys.astype(int), "v": values}))
+    got = {r.k: r.median for r in feat.lower_median(df, ["k"], "v", accuracy=1000).collect()}
+    for k in range(4):
+        vs = np.sort(values[keys == k])
+        assert got[k] == vs[math.ceil(len(vs) / 2) - 1]
+
+
 def test_asof_matches_brute_force(spark):
     root = data_dir("sf0.01")
     got = features.asof_enrichment(spark, root).toPandas()

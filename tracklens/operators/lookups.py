@@ -120,24 +120,48 @@ def feature_versions(responses: DataFrame) -> DataFrame:
     Records are ordered per track by (requested_at, request_id, array
     position); a new version starts where the vector differs from the
     record before it (nulls compare equal).
+
+    The runs are found in two levels so that no task holds a whole track's
+    history: first within each (track, lookup day), then across the track's
+    days, using one summary row per day (first and last vector, runs). A
+    day's first run continues the previous day's last run when their vectors
+    are equal, and version numbers are running sums over the day summaries.
     """
     records = valid_records(responses).dropDuplicates(["request_id", "idx"])
     vector = F.struct(*FEATURES)
-    w = Window.partitionBy("uri").orderBy(*RECORD_ORDER)
-    marked = records.select("uri", "requested_at", "request_id", "idx", vector.alias("v")).withColumn(
-        "start", _vector_changed(F.lag("v").over(w), F.col("v")).cast("int")
+    in_day = Window.partitionBy("uri", "lookup_date").orderBy(*RECORD_ORDER)
+    marked = records.select("uri", "lookup_date", "requested_at", "request_id", "idx", vector.alias("v")).withColumn(
+        "start", _vector_changed(F.lag("v").over(in_day), F.col("v")).cast("int")
+    )
+    runs = marked.withColumn(
+        "run", F.sum("start").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    )
+    order = F.struct(*RECORD_ORDER)
+    days = runs.groupBy("uri", "lookup_date").agg(
+        F.min_by("v", order).alias("first_v"),
+        F.max_by("v", order).alias("last_v"),
+        F.max("run").alias("runs"),
     )
-    numbered = marked.withColumn(
-        "version_no", F.sum("start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
+    across = Window.partitionBy("uri").orderBy("lookup_date")
+    continues = (~_vector_changed(F.lag("last_v").over(across), F.col("first_v"))).cast("int")
+    days = days.withColumn("continues", continues).withColumn("new_runs", F.col("runs") - F.col("continues"))
+    before = F.coalesce(
+        F.sum("new_runs").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    offsets = days.select("uri", "lookup_date", (before - F.col("continues")).alias("offset"))
+    numbered = runs.join(offsets, ["uri", "lookup_date"]).withColumn(
+        "version_no", (F.col("offset") + F.col("run")).cast("int")
     )
     versions = numbered.groupBy("uri", "version_no").agg(
-        F.min_by("v", F.struct(*RECORD_ORDER)).alias("v"),
+        F.min_by("v", order).alias("v"),
         F.to_date(F.min("requested_at")).alias("valid_from"),
         F.count(F.lit(1)).alias("lookups"),
     )
-    nxt = F.lead("valid_from").over(Window.partitionBy("uri").orderBy("version_no"))
-    return versions.select(
-        "uri", "version_no", "valid_from", nxt.alias("valid_to"), "lookups", *[F.col("v").getField(f).alias(f) for f in FEATURES]
+    following = versions.select(
+        "uri", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to")
+    )
+    return versions.join(following, ["uri", "version_no"], "left").select(
+        "uri", "version_no", "valid_from", "valid_to", "lookups", *[F.col("v").getField(f).alias(f) for f in FEATURES]
     )
 
 
