@@ -91,3 +91,22 @@ def test_label_round_trip(spark):
     objects = spark.createDataFrame(stored("sf0.1"), STORED_OBJECTS)
     for r in archive.labels(objects).collect():
         assert f"{r.label_date:%Y%m%d}_{r.dataset}_{r.playlist}.csv" == r.object_key
+
+
+def test_observation_files_with_another_header_are_set_aside(spark):
+    # Made-up observation files: one with the expected header, one whose
+    # duration column carries another name.
+    good = archive.OBSERVATION_FIELDS
+    bad = [("duration_seconds" if f == "duration_ms" else f) for f in good]
+    row = "t:1,2024-01-02,0.5,0.6,5,1,0.05,0.1,1.2e-05,0.2,0.3,120.0,201.5,4,87.0"
+    rows = [
+        {"object_key": "20240102_audiofeatures_mix_a.csv", "bucket": "snapshots-features", "last_modified": None, "size": 1, "body": ",".join(good) + "\r\n" + row + "\r\n"},
+        {"object_key": "20240103_audiofeatures_mix_a.csv", "bucket": "snapshots-features", "last_modified": None, "size": 1, "body": ",".join(bad) + "\r\n" + row + "\r\n"},
+    ]
+    objects = spark.createDataFrame(rows, STORED_OBJECTS)
+    typed = archive.observation_typed(objects).collect()
+    assert [(r.object_key, r.instrumentalness, r.duration_ms, r.key, r.popularity) for r in typed] == [
+        ("20240102_audiofeatures_mix_a.csv", 1.2e-05, 201.5, 5, 87.0)
+    ]
+    set_aside = archive.observation_typed(objects, quarantine=True).collect()
+    assert [(r.object_key, r.reason) for r in set_aside] == [("20240103_audiofeatures_mix_a.csv", "header_mismatch")]

@@ -103,3 +103,15 @@ def weekly_feature_profile(spark: SparkSession, root: str) -> DataFrame:
     return long.select(
         "week", "feature", "runs", "n", "min_value", "max_value", "stddev_value", "mean_value"
     )
+
+
+def catalog_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Lookups and records the catalog sets aside, with the reason."""
+    return cat.quarantined_lookups(Tables(spark, root).feature_responses)
+
+
+def unmatched_snapshot_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows without a catalog match, set aside by the enrichment."""
+    rows = snapshot_rows(spark, root, with_uri=True)
+    unmatched = enr.unmatched_entries(rows, catalog(spark, root))
+    return unmatched.select("playlist", "snapshot_date", "pos", "uri", "reason")

@@ -312,6 +312,13 @@ SELECT feature, strftime(date, '%m-%d-%Y') AS date, min_value AS min, max_value
 FROM profile
 """
 
+UNMATCHED_SNAPSHOT_ENTRIES = """
+SELECT s.playlist, s.snapshot_date, s.pos, s.uri, 'no_features' AS reason
+FROM snapshot_rows s
+WHERE NOT EXISTS (SELECT 1 FROM feature_catalog c WHERE c.playlist_uri = s.playlist_uri
+                  AND c.snapshot_date = s.snapshot_date AND c.uri = s.uri)
+"""
+
 SNAP = ["snapshot_rows"]
 OBS = ["observations"]
 LONG = ["measure_long"]
@@ -335,6 +342,7 @@ STATEMENTS = {
     "asof_enrichment": (["snapshot_rows", "lookup_records"], ASOF_ENRICHMENT),
     "track_feature_versions": (["lookup_records"], TRACK_FEATURE_VERSIONS),
     "current_feature_catalog_upsert": (["lookup_records"], CURRENT_FEATURE_CATALOG_UPSERT),
+    "unmatched_snapshot_entries": (["snapshot_rows", "feature_catalog"], UNMATCHED_SNAPSHOT_ENTRIES),
     "page_gap_audit": ([], PAGE_GAP_AUDIT),
     "registry_orphans": ([], REGISTRY_ORPHANS),
     "landing_delay": ([], LANDING_DELAY),
