@@ -254,3 +254,17 @@ def test_feature_profile_plan_has_no_python_and_one_shuffle_for_all_measures(spa
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     obs = spark.range(3).select(F.lit(D(2024, 1, 1)).alias("date"), F.col("id").alias("energy"), (F.col("id") * 2).alias("tempo"))
     assert physical_plan(stats.measure_stats(obs, ["date"], ["energy", "tempo"])).count("Exchange hashpartitioning") == 1
+
+
+def test_first_match_fails_loudly_and_filter_equals_is_exact(spark):
+    from pyspark.errors import PySparkException
+
+    from tracklens.operators import audits
+
+    reg = registry(spark, (("b_list", "pl:b"), ("a_list", "pl:a"), ("A_list", "pl:c")))
+    reg = reg.withColumn("genre", F.when(F.col("playlist") != "A_list", F.lit("mixed")))
+    assert audits.first_match(reg, "genre", "mixed", "playlist_uri", "playlist").collect()[0][0] == "pl:a"
+    assert [r[0] for r in audits.filter_equals(reg, "playlist", "A_list", "playlist_uri").collect()] == ["pl:c"]
+    assert audits.filter_equals(reg, "playlist", " a_list", "playlist_uri").count() == 0
+    with pytest.raises(PySparkException):
+        audits.first_match(reg, "genre", "jazz", "playlist_uri", "playlist").collect()
