@@ -17,15 +17,20 @@ from tracklens.sources.archive import label_columns, string_records
 SNAP_KEY = ["playlist", "snapshot_date"]
 
 
+def snapshot_files(objects: DataFrame) -> DataFrame:
+    """Archived snapshot files with the playlist and date their names carry."""
+    label_date, dataset, playlist = label_columns()
+    files = objects.where(F.col("bucket") == SNAPSHOT_BUCKET).select("body", label_date, dataset, playlist)
+    return files.where(F.col("dataset") == "playlist")
+
+
 def snapshot_file_entries(objects: DataFrame) -> DataFrame:
     """Entries of each archived snapshot file in line order, index 0 first.
 
     The URI and popularity of an entry are the first and last
     comma-separated fields of its line, as the legacy trigger read them.
     """
-    label_date, dataset, playlist = label_columns()
-    files = objects.where(F.col("bucket") == SNAPSHOT_BUCKET).select("body", label_date, dataset, playlist)
-    files = files.where(F.col("dataset") == "playlist")
+    files = snapshot_files(objects)
     all_lines = text_lines(F.col("body"))
     body_lines = F.filter(F.slice(F.concat(all_lines, F.array(F.lit(""))), 2, F.size(all_lines)), lambda l: l != "")
     entries = files.select("playlist", F.col("label_date").alias("snapshot_date"), F.posexplode(body_lines).alias("idx", "line"))
@@ -75,7 +80,8 @@ def pair_by_position(objects: DataFrame, registry: DataFrame, responses: DataFra
     """Record i of a snapshot's lookups paired with entry i of its archived file."""
     entries = snapshot_file_entries(objects)
     names = bounded_broadcast(registry.select("playlist", "playlist_uri"))
-    snaps = entries.select(*SNAP_KEY).distinct().join(names, "playlist")
+    files = snapshot_files(objects).select("playlist", F.col("label_date").alias("snapshot_date"))
+    snaps = files.join(names, "playlist")
     recs = positional_records(responses, snaps).join(snaps, ["playlist_uri", "snapshot_date"])
     paired = recs.join(entries, [*SNAP_KEY, "idx"], "left")
     return paired.select(

@@ -319,6 +319,78 @@ WHERE NOT EXISTS (SELECT 1 FROM feature_catalog c WHERE c.playlist_uri = s.playl
                   AND c.snapshot_date = s.snapshot_date AND c.uri = s.uri)
 """
 
+TYPED_FIELDS = """
+       r->>'uri' AS uri,
+       TRY_CAST(trim(r->>'danceability') AS DOUBLE) AS danceability,
+       TRY_CAST(trim(r->>'energy') AS DOUBLE) AS energy,
+       CASE WHEN regexp_full_match(trim(r->>'key'), '[+-]?[0-9]+') THEN TRY_CAST(trim(r->>'key') AS INTEGER) END AS key,
+       CASE WHEN regexp_full_match(trim(r->>'mode'), '[+-]?[0-9]+') THEN TRY_CAST(trim(r->>'mode') AS INTEGER) END AS mode,
+       TRY_CAST(trim(r->>'speechiness') AS DOUBLE) AS speechiness,
+       TRY_CAST(trim(r->>'acousticness') AS DOUBLE) AS acousticness,
+       TRY_CAST(trim(r->>'instrumentalness') AS DOUBLE) AS instrumentalness,
+       TRY_CAST(trim(r->>'liveness') AS DOUBLE) AS liveness,
+       TRY_CAST(trim(r->>'valence') AS DOUBLE) AS valence,
+       TRY_CAST(trim(r->>'tempo') AS DOUBLE) AS tempo,
+       TRY_CAST(trim(r->>'duration_ms') AS DOUBLE) AS duration_ms,
+       CASE WHEN regexp_full_match(trim(r->>'time_signature'), '[+-]?[0-9]+') THEN TRY_CAST(trim(r->>'time_signature') AS INTEGER) END AS time_signature
+"""
+
+# Archived snapshot files enriched by position, for the objects in ``files``.
+POSITIONAL = f"""
+WITH labels AS ({DATASET_LABELS}),
+files AS (
+    SELECT l.bucket, l.object_key, l.playlist, l.label_date AS snapshot_date FROM labels l
+    WHERE l.bucket = 'snapshots-playlist' AND l.dataset = 'playlist'
+      AND l.object_key IN (SELECT object_key FROM chosen)
+), entries AS (
+    SELECT f.playlist, f.snapshot_date,
+           CAST(row_number() OVER (PARTITION BY f.object_key ORDER BY t.line_no) - 1 AS INTEGER) AS idx,
+           split_part(t.line, ',', 1) AS entry_uri,
+           CAST(CASE WHEN regexp_full_match(trim(split_part(t.line, ',', -1), E' \\t\\r\\n'), '[+-]?[0-9]+')
+                     THEN TRY_CAST(trim(split_part(t.line, ',', -1), E' \\t\\r\\n') AS INTEGER) END AS DOUBLE) AS popularity
+    FROM files f JOIN text_lines t ON t.bucket = f.bucket AND t.object_key = f.object_key
+    WHERE t.line_no > 0 AND t.line <> ''
+), snaps AS (
+    SELECT f.playlist, f.snapshot_date, r.playlist_uri FROM files f JOIN playlist_registry r USING (playlist)
+), req AS (
+    SELECT * FROM (
+        SELECT q.*, s.playlist, row_number() OVER (PARTITION BY q.playlist_uri, q.snapshot_date, q.batch_no
+                                                   ORDER BY q.requested_at DESC, q.request_id DESC) AS rn
+        FROM feature_responses q JOIN snaps s USING (playlist_uri, snapshot_date)) WHERE rn = 1
+), arr AS (
+    SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_transform(body, '["JSON"]') END AS recs
+    FROM req
+), off AS (
+    SELECT *, coalesce(sum(coalesce(len(recs), 0)) OVER (PARTITION BY playlist_uri, snapshot_date ORDER BY batch_no
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start_at
+    FROM arr
+), rec AS (
+    SELECT playlist, snapshot_date, requested_at, start_at, recs, unnest(range(len(recs))) AS i FROM off WHERE recs IS NOT NULL
+), typed AS (
+    SELECT playlist, snapshot_date, CAST(start_at + i AS INTEGER) AS idx, CAST(requested_at AS DATE) AS date,
+           {TYPED_FIELDS.replace("r->>", "recs[i + 1]->>")}
+    FROM rec
+)
+SELECT t.playlist, t.snapshot_date, t.idx, t.uri, e.entry_uri, t.date, t.danceability, t.energy, t.key, t.mode,
+       t.speechiness, t.acousticness, t.instrumentalness, t.liveness, t.valence, t.tempo, t.duration_ms,
+       t.time_signature, e.popularity
+FROM typed t LEFT JOIN entries e USING (playlist, snapshot_date, idx)
+"""
+
+ENRICH_SNAPSHOT_FILES = f"""
+WITH chosen AS (SELECT object_key FROM stored_objects WHERE bucket = 'snapshots-playlist'),
+result AS ({POSITIONAL})
+SELECT * FROM result
+"""
+
+STREAM_ENRICH_ARCHIVED_FILES = f"""
+WITH chosen AS (
+    SELECT DISTINCT object_key FROM object_events
+    WHERE starts_with(event_name, 'ObjectCreated') AND bucket = 'snapshots-playlist'
+), result AS ({POSITIONAL})
+SELECT playlist, snapshot_date, idx, uri, entry_uri, date, energy, popularity FROM result
+"""
+
 SNAP = ["snapshot_rows"]
 OBS = ["observations"]
 LONG = ["measure_long"]
@@ -343,6 +415,8 @@ STATEMENTS = {
     "track_feature_versions": (["lookup_records"], TRACK_FEATURE_VERSIONS),
     "current_feature_catalog_upsert": (["lookup_records"], CURRENT_FEATURE_CATALOG_UPSERT),
     "unmatched_snapshot_entries": (["snapshot_rows", "feature_catalog"], UNMATCHED_SNAPSHOT_ENTRIES),
+    "enrich_snapshot_files": (["text_lines"], ENRICH_SNAPSHOT_FILES),
+    "stream_enrich_archived_files": (["text_lines"], STREAM_ENRICH_ARCHIVED_FILES),
     "page_gap_audit": ([], PAGE_GAP_AUDIT),
     "registry_orphans": ([], REGISTRY_ORPHANS),
     "landing_delay": ([], LANDING_DELAY),
