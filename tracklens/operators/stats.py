@@ -1,10 +1,11 @@
 """Per-group statistics of the measures, in one pass and one shuffle.
 
-All measures are aggregated in a single ``groupBy``: each measure becomes one
-struct of statistics, and the wide result is unpivoted into the long form
-``(keys..., feature, statistics)`` afterwards. The input is therefore read
-once and shuffled once, however many measures there are, and the partial
-aggregate keeps a hot group down to one row per map task.
+Each observation is unpivoted inside its task into one (feature, value) row
+per measure, and a single grouped aggregate over (keys..., feature) computes
+every statistic. The input is read once and shuffled once, however many
+measures there are; the partial aggregate leaves one row per group and
+measure per map task, so a hot group costs no more shuffle than a small
+one, and the narrow aggregation buffers stay in generated code.
 """
 
 from __future__ import annotations
@@ -38,23 +39,21 @@ def measure_stats(
     measures: Sequence[str] = MEASURES,
     stats: Sequence[str] = STATS,
     extra: Sequence[Column] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Long-form statistics: one row per group and measure.
 
-    ``extra`` aggregates (named columns) are computed in the same pass and
-    repeated on every measure row of their group.
-
     ``n`` counts non-null values; min, max and mean ignore nulls; the
     standard deviation is the sample one (null below two values). Values are
     compared as doubles, so integer codes are averaged like any number.
+    ``extra`` aggregates (named columns over the group's rows, which may
+    read the ``carry`` columns) are computed in the same pass and placed
+    before the feature column.
     """
-    aggs = [
-        F.struct(*_stat_exprs(F.col(m).cast("double"), stats)).alias(m) for m in measures
-    ]
-    wide = df.groupBy(*keys).agg(*extra, *aggs)
-    ids = wide.columns[: len(keys) + len(extra)]
-    long = wide.unpivot(ids, list(measures), "feature", "s")
-    return long.select(*ids, "feature", *[F.col("s").getField(s).alias(s) for s in stats])
+    long = unpivot_measures(df, list(keys) + list(carry), measures)
+    grouped = long.groupBy(*keys, "feature").agg(*extra, *_stat_exprs(F.col("value"), stats))
+    extra_names = grouped.columns[len(keys) + 1 : len(keys) + 1 + len(extra)]
+    return grouped.select(*keys, *extra_names, "feature", *stats)
 
 
 def profile(df: DataFrame, keys: Sequence[str] = ("date",), measures: Sequence[str] = MEASURES, scale: int = 3) -> DataFrame:

@@ -99,7 +99,7 @@ def genre_feature_profile(spark: SparkSession, root: str) -> DataFrame:
 def weekly_feature_profile(spark: SparkSession, root: str) -> DataFrame:
     """Statistics per calendar week (Monday start), with the number of runs."""
     obs = observations(spark, root).withColumn("week", F.date_trunc("week", "date").cast("date"))
-    long = stats.measure_stats(obs, ["week"], extra=[F.countDistinct("date").alias("runs")])
+    long = stats.measure_stats(obs, ["week"], extra=[F.countDistinct("date").alias("runs")], carry=["date"])
     return long.select(
         "week", "feature", "runs", "n", "min_value", "max_value", "stddev_value", "mean_value"
     )
