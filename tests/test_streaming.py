@@ -142,3 +142,22 @@ def test_archived_files_enriched_once_per_notice(spark, scratch):
 def test_registered_stream_reads_a_table_file(spark):
     root = data_dir("sf0.001")
     assert table_glob(root, "playlist_pages").endswith("playlist_pages.parque[t]")
+
+
+def test_feature_versions_merge_into_the_stored_table(spark, scratch):
+    from tracklens.operators import lookups
+
+    root = data_dir("sf0.01")
+    landing = os.path.join(scratch, "lookups")
+    staged = land_parts("feature_responses", landing, parts=3)
+    store = TrackingStore(spark, os.path.join(scratch, "store"))
+    rows = core.snapshot_rows(spark, root, with_uri=True)
+    # The last part of the table lands first, so earlier lookups arrive late.
+    arrive(staged[2:], landing)
+    jobs.enrich_lookups(store, landing, snapshot_rows=rows, versions=True)
+    arrive(staged[:2], landing)
+    arrive(staged[2:], landing, "again.parquet")
+    jobs.enrich_lookups(store, landing, snapshot_rows=rows, versions=True, max_files=1)
+    stored = spark.read.parquet(store.versions).drop("uri_bucket")
+    same(stored, lookups.feature_versions(Tables(spark, root).feature_responses))
+    same(spark.read.parquet(store.catalog).select(*core.feature_catalog(spark, root).columns), core.feature_catalog(spark, root))

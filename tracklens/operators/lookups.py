@@ -127,7 +127,12 @@ def feature_versions(responses: DataFrame) -> DataFrame:
     day's first run continues the previous day's last run when their vectors
     are equal, and version numbers are running sums over the day summaries.
     """
-    records = valid_records(responses).dropDuplicates(["request_id", "idx"])
+    return versions_of_records(valid_records(responses))
+
+
+def versions_of_records(records: DataFrame) -> DataFrame:
+    """Feature versions from valid lookup records (see ``feature_versions``)."""
+    records = records.dropDuplicates(["request_id", "idx"])
     vector = F.struct(*FEATURES)
     in_day = Window.partitionBy("uri", "lookup_date").orderBy(*RECORD_ORDER)
     marked = records.select("uri", "lookup_date", "requested_at", "request_id", "idx", vector.alias("v")).withColumn(

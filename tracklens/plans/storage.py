@@ -105,7 +105,7 @@ def weekly_refresh(spark: SparkSession, root: str, base: str | None = None) -> D
     store = TrackingStore(spark, base or unique_subdir(spark, "weekly"))
     registry = t.playlist_registry
     jobs.ingest_pages(store, registry, table_glob(root, "playlist_pages"), enrich=True)
-    jobs.enrich_lookups(store, table_glob(root, "feature_responses"), registry=registry, statistics=True)
+    jobs.enrich_lookups(store, table_glob(root, "feature_responses"), registry=registry, statistics=True, versions=True)
     store.republish()
     return _read_table(spark, store.statistics, sink.STATS_SCHEMA.fieldNames())
 

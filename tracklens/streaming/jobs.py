@@ -69,14 +69,16 @@ def enrich_lookups(
     registry: DataFrame | None = None,
     *,
     statistics: bool = False,
+    versions: bool = False,
     max_files: int | None = None,
     trigger: dict | None = None,
 ):
-    """Land lookup files and refresh the observations of the dates they touch.
+    """Land lookup files and refresh the catalog and observations of the dates they touch.
 
     Snapshot rows come from ``snapshot_rows`` (a static DataFrame with
     playlist_uri) or else from the stored snapshot table. Only touched
-    dates are rewritten; with ``statistics`` their statistics follow.
+    dates are rewritten; with ``statistics`` their statistics follow, and
+    with ``versions`` the feature-version table is merged as well.
     """
     spark = store.spark
     lookups = file_stream(spark, source, FEATURE_RESPONSES, max_files)
@@ -86,10 +88,13 @@ def enrich_lookups(
         if not dates:
             return
         store.land(batch, store.lookups)
+        store.refresh_catalog(dates)
         rows = snapshot_rows if snapshot_rows is not None else store.snapshot_rows(registry, dates)
         store.refresh_observations(rows, dates)
         if statistics:
             store.refresh_statistics(dates)
+        if versions:
+            store.refresh_versions(batch)
 
     writer = lookups.writeStream.foreachBatch(each_batch).option("checkpointLocation", store.checkpoint("lookups"))
     return _run(writer, trigger)

@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from tracklens.functions.planning import bounded_broadcast
 from tracklens.operators import catalog as cat
 from tracklens.operators import enrich as enr
+from tracklens.operators import lookups as lookups_ops
 from tracklens.operators import snapshot as snap
 from tracklens.operators import stats
 from tracklens.schemas import FEATURE_RESPONSES, OBSERVATION_COLUMNS, PLAYLIST_PAGES, SNAPSHOT_COLUMNS
@@ -65,6 +66,22 @@ class TrackingStore:
     def statistics(self) -> str:
         return self.path("tables/statistics")
 
+    @property
+    def catalog(self) -> str:
+        return self.path("tables/catalog")
+
+    @property
+    def records(self) -> str:
+        return self.path("landed/records")
+
+    @property
+    def versions(self) -> str:
+        return self.path("tables/feature_versions")
+
+    @property
+    def quarantine_lookups(self) -> str:
+        return self.path("quarantine/lookups")
+
     @property
     def quarantine_items(self) -> str:
         return self.path("quarantine/items")
@@ -121,17 +138,50 @@ class TrackingStore:
         uris = registry.select("playlist", "playlist_uri")
         return rows.where(F.col("snapshot_date").isin(dates)).join(bounded_broadcast(uris), "playlist")
 
-    def refresh_observations(self, rows: DataFrame | None, dates: list) -> None:
-        """Rewrite observations and unmatched entries for ``dates``."""
+    def refresh_catalog(self, dates: list) -> None:
+        """Rewrite the feature catalog and the lookup quarantine for ``dates``."""
         lookups = self.landed(self.lookups, FEATURE_RESPONSES, dates)
-        if rows is None or lookups is None:
+        if lookups is None:
+            return
+        write_partitions(cat.feature_catalog(lookups), self.catalog, ["snapshot_date"])
+        write_partitions(cat.quarantined_lookups(lookups), self.quarantine_lookups, ["snapshot_date"])
+
+    def refresh_observations(self, rows: DataFrame | None, dates: list) -> None:
+        """Rewrite observations and unmatched entries for ``dates``.
+
+        The catalog is read back from its stored partitions, so it is
+        computed once per refresh and its lineage is cut.
+        """
+        catalog = self.read(self.catalog)
+        if rows is None or catalog is None:
             return
         rows = rows.where(F.col("snapshot_date").isin(dates))
-        catalog = cat.feature_catalog(lookups)
+        catalog = catalog.where(F.col("snapshot_date").isin(dates))
         obs = enr.enrich(rows, catalog).select(*OBSERVATION_COLUMNS)
         write_partitions(obs, self.observations, ["date"])
         write_partitions(enr.unmatched_entries(rows, catalog), self.quarantine_entries, ["snapshot_date"])
 
+    def refresh_versions(self, batch: DataFrame) -> None:
+        """Merge newly landed lookups into the stored feature-version table.
+
+        Parsed records are appended to a record store partitioned by
+        ``uri_bucket`` (a hash of the track URI), and versions are stored by
+        the same bucket. The buckets of tracks in ``batch`` are rebuilt from
+        their stored records only, so a late or repeated lookup lands in the
+        right place, the rebuild reads just the touched buckets, and all
+        other buckets stay as they are. Replayed batches append copies, which
+        collapse by (request_id, idx).
+        """
+        records = cat.valid_records(batch).withColumn("uri_bucket", uri_bucket("uri"))
+        records.write.mode("append").partitionBy("uri_bucket").parquet(self.records)
+        stored = self.read(self.records)
+        buckets = [r[0] for r in records.select("uri_bucket").distinct().collect()]
+        if stored is None or not buckets:
+            return
+        touched = stored.where(F.col("uri_bucket").isin(buckets))
+        versions = lookups_ops.versions_of_records(touched).withColumn("uri_bucket", uri_bucket("uri"))
+        write_partitions(versions, self.versions, ["uri_bucket"])
+
     def refresh_statistics(self, dates: list) -> None:
         """Rewrite the per-date statistics for ``dates`` from the observations."""
         obs = self.read(self.observations)
@@ -145,6 +195,14 @@ class TrackingStore:
             publish_reports(stats_table, self.reports)
 
 
+VERSION_BUCKETS = 256
+
+
+def uri_bucket(column: str):
+    """Stable bucket of a track URI, the partition key of the version table."""
+    return F.pmod(F.xxhash64(F.col(column)), F.lit(VERSION_BUCKETS)).cast("int")
+
+
 def touched_dates(batch: DataFrame) -> list:
     """Snapshot dates present in a micro-batch (at most one per calendar day)."""
     return [r[0] for r in batch.select("snapshot_date").distinct().collect()]
