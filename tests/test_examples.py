@@ -268,3 +268,18 @@ def test_first_match_fails_loudly_and_filter_equals_is_exact(spark):
     assert audits.filter_equals(reg, "playlist", " a_list", "playlist_uri").count() == 0
     with pytest.raises(PySparkException):
         audits.first_match(reg, "genre", "jazz", "playlist_uri", "playlist").collect()
+
+
+def test_landing_delay_ignores_the_session_time_zone(spark):
+    from tracklens.operators import audits
+
+    day = D(2024, 3, 10)
+    pages = pages_df(spark, [page(1, "pl:night", day, 0, [], TS(2024, 3, 10, 12)), page(2, "pl:night", day, 0, [], TS(2024, 3, 11, 13))])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A daylight-saving change happens on this day in this zone.
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = audits.landing_delay(pages).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert (row.pages, row.late_pages, row.max_delay_hours) == (2, 1, 37.0)

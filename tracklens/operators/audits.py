@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklens.operators.snapshot import kept_pages
@@ -46,8 +46,10 @@ def registry_orphans(pages: DataFrame, registry: DataFrame) -> DataFrame:
 def landing_delay(pages: DataFrame) -> DataFrame:
     """Pages, late pages and the worst delay in hours per run date."""
     distinct = pages.select("fetch_id", "snapshot_date", "fetched_at").dropDuplicates(["fetch_id"])
+    # Both ends are zone-less, so the difference never passes through the
+    # session time zone (a daylight-saving change would shift it by an hour).
     start = F.col("snapshot_date").cast("timestamp_ntz")
-    hours = (F.unix_micros(F.col("fetched_at").cast("timestamp")) - F.unix_micros(start.cast("timestamp"))) / 3.6e9
+    hours = F.timestamp_diff("MICROSECOND", start, F.col("fetched_at")) / 3.6e9
     delays = distinct.select("snapshot_date", hours.alias("delay_hours"))
     return delays.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("pages"),
