@@ -110,3 +110,105 @@ def test_observation_files_with_another_header_are_set_aside(spark):
     ]
     set_aside = archive.observation_typed(objects, quarantine=True).collect()
     assert [(r.object_key, r.reason) for r in set_aside] == [("20240103_audiofeatures_mix_a.csv", "header_mismatch")]
+
+
+def labelled(key):
+    import datetime as dt
+    import re
+
+    m = re.fullmatch(r"([0-9]{8})_(playlist|audiofeatures)_([a-z0-9_]+)\.csv", key)
+    if not m:
+        return None
+    try:
+        day = dt.datetime.strptime(m.group(1), "%Y%m%d").date()
+    except ValueError:
+        return None
+    return day, m.group(2), m.group(3)
+
+
+def python_files(objs, bucket):
+    """{object_key: list of dict records} for the CSV objects of a bucket."""
+    out = {}
+    for o in objs:
+        if o["bucket"] != bucket or not o["object_key"].endswith(".csv"):
+            continue
+        rows = python_records(o["body"])
+        if rows:
+            out[o["object_key"]] = [dict(zip(rows[0], r)) for r in rows[1:]]
+        else:
+            out[o["object_key"]] = []
+    return out
+
+
+def as_int(text):
+    text = (text or "").strip(" \t\r\n")
+    return int(text) if text.lstrip("+-").isdigit() and -(2**31) <= int(text) < 2**31 else None
+
+
+def test_backfill_and_reconciliation_match_python(spark):
+    import datetime as dt
+
+    from tracklens.plans import archive as jobs
+    from tracklens.plans import core
+
+    objs = stored("sf0.01")
+    backfill = {}
+    for key, recs in python_files(objs, "snapshots-playlist").items():
+        label = labelled(key)
+        if not label or label[1] != "playlist":
+            continue
+        for i, r in enumerate(recs):
+            added = r.get("date_added") or None
+            try:
+                added = dt.date.fromisoformat(added) if added else None
+            except ValueError:
+                added = None
+            backfill[(label[2], label[0], i)] = (r.get("uri") or None, added, r.get("main_artist") or None, r.get("track_name") or None, as_int(r.get("popularity")))
+    got = {(r.playlist, r.snapshot_date, r.pos): (r.uri, r.date_added, r.main_artist, r.track_name, r.popularity) for r in jobs.backfill_archived_snapshots(spark, data_dir("sf0.01")).collect()}
+    assert got == backfill
+
+    pages = {(r.playlist, r.snapshot_date, r.pos): (r.uri, r.date_added, r.main_artist, r.track_name, r.popularity) for r in core.snapshot_playlist(spark, data_dir("sf0.01")).collect()}
+    both = {k[:2] for k in backfill} & {k[:2] for k in pages}
+    want = {}
+    for key in set(backfill) | set(pages):
+        if key[:2] not in both:
+            continue
+        a, b = backfill.get(key), pages.get(key)
+        if b is None:
+            status = "only_archive"
+        elif a is None:
+            status = "only_pages"
+        else:
+            status = "same" if (a[0], a[3], a[2], a[4]) == (b[0], b[3], b[2], b[4]) else "different"
+        want[key] = (a[0] if a else None, b[0] if b else None, status)
+    rec = {(r.playlist, r.snapshot_date, r.pos): (r.archive_uri, r.pages_uri, r.status) for r in jobs.snapshot_reconciliation(spark, data_dir("sf0.01")).collect()}
+    assert rec == want and want
+
+
+def test_popularity_check_matches_python(spark):
+    from tracklens.plans import archive as jobs
+
+    objs = stored("sf0.01")
+    files = {}
+    for bucket in ("snapshots-playlist", "snapshots-features"):
+        files.update(python_files(objs, bucket))
+    labels = {k: labelled(k) for k in files if labelled(k)}
+    want = {}
+    for key, (day, dataset, playlist) in labels.items():
+        if dataset != "audiofeatures":
+            continue
+        candidates = [(d, k) for k, (d, s, p) in labels.items() if s == "playlist" and p == playlist and d <= day]
+        snap_key = max(candidates)[1] if candidates else None
+        for n, r in enumerate(files[key], start=1):
+            other = files[snap_key][n - 1] if snap_key and n <= len(files[snap_key]) else None
+            if other is None:
+                status = "no_snapshot_row"
+            else:
+                try:
+                    same_pop = float(r.get("popularity")) == float(other.get("popularity"))
+                except (TypeError, ValueError):
+                    same_pop = False
+                status = "same" if r.get("uri") == other.get("uri") and same_pop else "different"
+            want[(key, n)] = (snap_key, status)
+    got = {(r.object_key, r.record_no): (r.snapshot_key, r.status) for r in jobs.observation_popularity_check(spark, data_dir("sf0.01")).collect()}
+    assert got == want and want
