@@ -88,8 +88,13 @@ def test_made_up_bodies(spark):
 
 
 def test_label_round_trip(spark):
+    from tracklens.functions.columns import dataset_label
+
     objects = spark.createDataFrame(stored("sf0.1"), STORED_OBJECTS)
-    for r in archive.labels(objects).collect():
+    decoded = archive.labels(objects)
+    rebuilt = decoded.select("object_key", dataset_label("label_date", "dataset", "playlist").alias("again")).collect()
+    assert rebuilt and all(r.object_key == r.again for r in rebuilt)
+    for r in decoded.collect():
         assert f"{r.label_date:%Y%m%d}_{r.dataset}_{r.playlist}.csv" == r.object_key
 
 

@@ -74,6 +74,21 @@ def round_stat(c: Column | str, scale: int = 3) -> Column:
     return F.round(col_or_name(c).cast("decimal(38,8)"), scale).cast("double")
 
 
+def replace_columns(df, columns, fn):
+    """Rewrite each of ``columns`` under its own name with ``fn`` in one projection."""
+    return df.withColumns({c: fn(F.col(c)) for c in columns})
+
+
+def dataset_label(day: Column | str, dataset: Column | str, playlist: Column | str) -> Column:
+    """File name of an archived dataset: yyyyMMdd_DATASET_PLAYLIST.csv.
+
+    The inverse of the decoding in ``sources.archive.label_columns``.
+    """
+    return F.format_string(
+        "%s_%s_%s.csv", F.date_format(col_or_name(day), "yyyyMMdd"), col_or_name(dataset), col_or_name(playlist)
+    )
+
+
 def has_suffix(c: Column | str, suffix: str = ".csv") -> Column:
     """Case-sensitive file-name suffix test."""
     return col_or_name(c).endswith(suffix)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklens.functions.columns import format_report_date, round_stat
+from tracklens.functions.columns import format_report_date, replace_columns, round_stat
 from tracklens.schemas import MEASURES
 
 STATS = ("n", "min_value", "max_value", "stddev_value", "mean_value")
@@ -60,7 +60,7 @@ def profile(df: DataFrame, keys: Sequence[str] = ("date",), measures: Sequence[s
     """Rounded min, max, sample standard deviation and mean per group and measure."""
     stats = ("min_value", "max_value", "stddev_value", "mean_value")
     long = measure_stats(df, list(keys), measures, stats)
-    return long.select(*keys, "feature", *[round_stat(s, scale).alias(s) for s in stats])
+    return replace_columns(long, stats, lambda c: round_stat(c, scale))
 
 
 def measure_report(stats: DataFrame, measure: str) -> DataFrame:

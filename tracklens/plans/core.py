@@ -14,7 +14,6 @@ from tracklens.operators import catalog as cat
 from tracklens.operators import enrich as enr
 from tracklens.operators import snapshot as snap
 from tracklens.operators import stats
-from tracklens.schemas import FEATURES
 from tracklens.sources.tables import Tables
 
 
