@@ -42,11 +42,13 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "fals
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` replacing only the partitions it holds rows for.
 
-    Rows are first clustered by the partition columns, so each partition is
-    written by few tasks and holds few files.
+    The ``rebalance`` hint clusters rows by the partition columns, so a
+    partition is written by few tasks and holds few files, while adaptive
+    execution splits a hot partition (one date holding much of the data)
+    over several tasks instead of funnelling it into one.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
