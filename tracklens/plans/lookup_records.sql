@@ -5,7 +5,7 @@ WITH req AS (
     FROM feature_responses
 ), arr AS (
     SELECT *, json_transform(body, '["JSON"]') AS recs FROM req
-    WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+    WHERE CASE WHEN json_valid(body) THEN json_type(body) END = 'ARRAY'
 ), rec AS (
     SELECT request_id, playlist_uri, snapshot_date, requested_at, unnest(range(len(recs))) AS idx, recs FROM arr
 ), fields AS (

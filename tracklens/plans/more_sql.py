@@ -358,7 +358,7 @@ files AS (
                                                    ORDER BY q.requested_at DESC, q.request_id DESC) AS rn
         FROM feature_responses q JOIN snaps s USING (playlist_uri, snapshot_date)) WHERE rn = 1
 ), arr AS (
-    SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY' THEN json_transform(body, '["JSON"]') END AS recs
+    SELECT *, CASE WHEN CASE WHEN json_valid(body) THEN json_type(body) END = 'ARRAY' THEN json_transform(body, '["JSON"]') END AS recs
     FROM req
 ), off AS (
     SELECT *, coalesce(sum(coalesce(len(recs), 0)) OVER (PARTITION BY playlist_uri, snapshot_date ORDER BY batch_no
@@ -391,6 +391,93 @@ WITH chosen AS (
 SELECT playlist, snapshot_date, idx, uri, entry_uri, date, energy, popularity FROM result
 """
 
+EXPLODE_ITEMS = """
+WITH idx AS (SELECT *, unnest(range(len(items))) AS i FROM playlist_pages)
+SELECT fetch_id, playlist_uri, snapshot_date, CAST(page_offset + i AS INTEGER) AS pos,
+       items[i + 1].added_at AS added_at, items[i + 1].track.uri AS track_uri,
+       items[i + 1].track.name AS track_name, items[i + 1].track.popularity AS popularity,
+       items[i + 1].track.album.artists[1].name AS album_artist,
+       items[i + 1].track.artists[1].name AS track_artist
+FROM idx
+"""
+
+QUARANTINE_BAD_ITEMS = f"""
+WITH k AS ({KEPT_PAGES}),
+reg AS (SELECT k.* FROM k WHERE playlist_uri IN (SELECT playlist_uri FROM playlist_registry WHERE playlist_uri IS NOT NULL)),
+idx AS (SELECT playlist_uri, snapshot_date, page_offset, items, unnest(range(len(items))) AS i FROM reg),
+bad AS (
+    SELECT playlist_uri, snapshot_date, CAST(page_offset + i AS INTEGER) AS pos,
+           CASE WHEN items[i + 1].track IS NULL THEN 'null_track'
+                WHEN items[i + 1].track.uri IS NULL THEN 'null_uri'
+                WHEN items[i + 1].track.album.artists[1].name IS NULL THEN 'no_album_artist' END AS reason
+    FROM idx
+)
+SELECT * FROM bad WHERE reason IS NOT NULL
+UNION ALL
+SELECT playlist_uri, snapshot_date, CAST(NULL AS INTEGER), 'unregistered_playlist' FROM k
+WHERE playlist_uri NOT IN (SELECT playlist_uri FROM playlist_registry WHERE playlist_uri IS NOT NULL)
+"""
+
+FEATURE_CORRELATION = f"""
+WITH pairs AS (
+    SELECT a.name AS feature_a, b.name AS feature_b
+    FROM (SELECT unnest(string_split('{MEASURE_LIST.replace(" ", "")}', ',')) AS name) a,
+         (SELECT unnest(string_split('{MEASURE_LIST.replace(" ", "")}', ',')) AS name) b
+    WHERE a.name < b.name
+), l AS (SELECT playlist, date, pos, feature, value FROM measure_long),
+xy AS (
+    SELECT p.feature_a, p.feature_b, x.date, x.value AS x, y.value AS y
+    FROM pairs p
+    JOIN l x ON x.feature = p.feature_a
+    JOIN l y ON y.feature = p.feature_b AND y.playlist = x.playlist AND y.date = x.date AND y.pos = x.pos
+)
+SELECT date, feature_a, feature_b, count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS n,
+       CASE WHEN var_pop(x) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) = 0
+              OR var_pop(y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) = 0 THEN NULL
+            ELSE covar_pop(x, y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL)
+                 / sqrt(var_pop(x) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL)
+                        * var_pop(y) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL)) END AS corr
+FROM xy GROUP BY date, feature_a, feature_b
+"""
+
+FEATURE_DRIFT = """
+WITH v AS (SELECT date, feature, value FROM measure_long WHERE value IS NOT NULL),
+r AS (SELECT feature, min(value) AS lo, max(value) AS hi FROM v GROUP BY feature),
+b AS (
+    SELECT v.date, v.feature,
+           CASE WHEN r.hi = r.lo THEN 0
+                ELSE CAST(least(floor((v.value - r.lo) / ((r.hi - r.lo) / 10)), 9) AS INTEGER) END AS bin
+    FROM v JOIN r USING (feature)
+), c AS (SELECT date, feature, bin, count(*) AS c FROM b GROUP BY ALL),
+t AS (
+    SELECT date, feature, sum(c) AS total,
+           lag(date) OVER (PARTITION BY feature ORDER BY date) AS prev_date
+    FROM c GROUP BY date, feature
+), grid AS (SELECT t.*, unnest(range(10)) AS bin FROM t),
+s AS (
+    SELECT g.date, g.feature, g.bin, g.prev_date, greatest(coalesce(c.c, 0) / g.total, 0.0001) AS p
+    FROM grid g LEFT JOIN c USING (date, feature, bin)
+)
+SELECT s.date, s.feature, s.prev_date, sum((s.p - q.p) * ln(s.p / q.p)) AS psi
+FROM s JOIN s q ON q.date = s.prev_date AND q.feature = s.feature AND q.bin = s.bin
+GROUP BY s.date, s.feature, s.prev_date
+"""
+
+STREAM_NOTIFICATION_DEDUP = """
+SELECT event_id, any_value(event_time) AS event_time, any_value(event_name) AS event_name,
+       any_value(bucket) AS bucket, any_value(object_key) AS object_key, any_value(object_size) AS object_size
+FROM object_events GROUP BY event_id
+"""
+
+STREAM_ARRIVAL_COUNTS = """
+WITH e AS (SELECT DISTINCT ON (event_id) * FROM object_events)
+SELECT bucket, CAST(event_time AS DATE) AS day,
+       count(*) FILTER (WHERE starts_with(event_name, 'ObjectCreated')) AS created,
+       count(*) FILTER (WHERE starts_with(event_name, 'ObjectRemoved')) AS deleted,
+       sum(object_size) FILTER (WHERE starts_with(event_name, 'ObjectCreated')) AS bytes
+FROM e GROUP BY ALL
+"""
+
 SNAP = ["snapshot_rows"]
 OBS = ["observations"]
 LONG = ["measure_long"]
@@ -417,6 +504,12 @@ STATEMENTS = {
     "unmatched_snapshot_entries": (["snapshot_rows", "feature_catalog"], UNMATCHED_SNAPSHOT_ENTRIES),
     "enrich_snapshot_files": (["text_lines"], ENRICH_SNAPSHOT_FILES),
     "stream_enrich_archived_files": (["text_lines"], STREAM_ENRICH_ARCHIVED_FILES),
+    "explode_items": ([], EXPLODE_ITEMS),
+    "quarantine_bad_items": ([], QUARANTINE_BAD_ITEMS),
+    "feature_correlation": (LONG, FEATURE_CORRELATION),
+    "feature_drift": (LONG, FEATURE_DRIFT),
+    "stream_notification_dedup": ([], STREAM_NOTIFICATION_DEDUP),
+    "stream_arrival_counts": ([], STREAM_ARRIVAL_COUNTS),
     "page_gap_audit": ([], PAGE_GAP_AUDIT),
     "registry_orphans": ([], REGISTRY_ORPHANS),
     "landing_delay": ([], LANDING_DELAY),
