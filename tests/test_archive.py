@@ -217,3 +217,35 @@ def test_popularity_check_matches_python(spark):
             want[(key, n)] = (snap_key, status)
     got = {(r.object_key, r.record_no): (r.snapshot_key, r.status) for r in jobs.observation_popularity_check(spark, data_dir("sf0.01")).collect()}
     assert got == want and want
+
+
+def test_typed_observation_scan_matches_python(spark):
+    import datetime as dt
+
+    objs = stored("sf0.01")
+    want = {}
+    for key, recs in python_files(objs, "snapshots-features").items():
+        body = next(o["body"] for o in objs if o["object_key"] == key and o["bucket"] == "snapshots-features")
+        rows = python_records(body)
+        if not rows or ",".join(rows[0]) != ",".join(archive.OBSERVATION_FIELDS):
+            continue
+        for n, r in enumerate(recs, start=1):
+            def num(f):
+                try:
+                    return float(r[f]) if r.get(f) not in (None, "") else None
+                except ValueError:
+                    return None
+            want[(key, n)] = (
+                r.get("uri") or None,
+                dt.date.fromisoformat(r["date"]) if r.get("date") else None,
+                num("energy"),
+                as_int(r.get("key")),
+                num("duration_ms"),
+                num("popularity"),
+            )
+    objects = spark.createDataFrame(objs, STORED_OBJECTS)
+    got = {
+        (r.object_key, r.record_no): (r.uri, r.date, r.energy, r.key, r.duration_ms, r.popularity)
+        for r in archive.observation_typed(objects).collect()
+    }
+    assert got == want and want

@@ -218,3 +218,18 @@ def test_lookup_validation_matches_python_json(spark):
         bads = sum(1 for x in body if x is not None and bad(x))
         r = got[row["request_id"]]
         assert (r.records, r.null_records, r.bad_records, r.valid) == (len(body), nulls, bads, ok and nulls + bads == 0)
+
+
+def test_track_clusters_cover_every_clustered_observation(spark):
+    root = data_dir("sf0.01")
+    got = features.track_clusters(spark, root).toPandas()
+    assert got["cluster"].between(0, 5).all()
+    shares = got.groupby("date")["share"].sum()
+    assert np.allclose(shares.to_numpy(), 1.0)
+    latest = lookups.current_features(valid_records(Tables(spark, root).feature_responses)).dropna(subset=FEATURES)
+    clustered = core.enrich_snapshot(spark, root).join(latest.select("uri"), "uri").groupBy("date").count().toPandas()
+    entries = got.groupby("date")["entries"].sum()
+    assert dict(zip(clustered["date"], clustered["count"])) == entries.to_dict()
+    again = features.track_clusters(spark, root).toPandas()
+    key = ["date", "cluster"]
+    assert got.sort_values(key)[key + ["entries"]].reset_index(drop=True).equals(again.sort_values(key)[key + ["entries"]].reset_index(drop=True))
