@@ -74,6 +74,18 @@ def round_stat(c: Column | str, scale: int = 3) -> Column:
     return F.round(col_or_name(c).cast("decimal(38,8)"), scale).cast("double")
 
 
+def explode_with_position(df, keep, array: Column, pos: str, value: str):
+    """One row per array element with its 0-based position; empty arrays give no row.
+
+    Written as ``posexplode_outer`` plus a filter on the position rather than
+    ``posexplode``: the latter makes the optimizer infer a ``size(array) > 0``
+    filter below the generator, which evaluates an expensive array expression
+    (a JSON parse, a regex split) twice, and can even move it below a
+    repartition meant to spread that work.
+    """
+    return df.select(*keep, F.posexplode_outer(array).alias(pos, value)).where(F.col(pos).isNotNull())
+
+
 def replace_columns(df, columns, fn):
     """Rewrite each of ``columns`` under its own name with ``fn`` in one projection."""
     return df.withColumns({c: fn(F.col(c)) for c in columns})

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracklens.functions.columns import cast_feature
+from tracklens.functions.columns import cast_feature, explode_with_position
 from tracklens.schemas import FEATURES
 
 # Every record field is read as text first and cast afterwards, so a value
@@ -46,7 +46,7 @@ def lookup_records(responses: DataFrame) -> DataFrame:
     ``raw`` (the record's fields as text, for validation). Repeated copies of
     a request are not removed here.
     """
-    exploded = parsed_records(responses).select(*REQUEST_COLUMNS, F.posexplode("records").alias("idx", "raw"))
+    exploded = explode_with_position(parsed_records(responses), REQUEST_COLUMNS, F.col("records"), "idx", "raw")
     return exploded.select(
         *REQUEST_COLUMNS,
         "idx",

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tracklens.functions.columns import cast_feature, parse_double, parse_int
+from tracklens.functions.columns import cast_feature, explode_with_position, parse_double, parse_int
 from tracklens.functions.csv_text import text_lines
 from tracklens.functions.planning import bounded_broadcast
 from tracklens.operators.catalog import RECORD_TEXT
@@ -33,7 +33,8 @@ def snapshot_file_entries(objects: DataFrame) -> DataFrame:
     files = snapshot_files(objects)
     all_lines = text_lines(F.col("body"))
     body_lines = F.filter(F.slice(F.concat(all_lines, F.array(F.lit(""))), 2, F.size(all_lines)), lambda l: l != "")
-    entries = files.select("playlist", F.col("label_date").alias("snapshot_date"), F.posexplode(body_lines).alias("idx", "line"))
+    dated = files.withColumn("snapshot_date", F.col("label_date"))
+    entries = explode_with_position(dated, ["playlist", "snapshot_date"], body_lines, "idx", "line")
     return entries.select(
         *SNAP_KEY,
         F.col("idx").cast("int").alias("idx"),
@@ -62,8 +63,8 @@ def positional_records(responses: DataFrame, snapshots: DataFrame) -> DataFrame:
     ).withColumn("n", F.coalesce(F.size("records"), F.lit(0)))
     w = Window.partitionBy("playlist_uri", "snapshot_date").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parsed.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0)))
-    exploded = offsets.select(
-        "playlist_uri", "snapshot_date", "requested_at", "offset", F.posexplode("records").alias("pos", "record")
+    exploded = explode_with_position(
+        offsets, ["playlist_uri", "snapshot_date", "requested_at", "offset"], F.col("records"), "pos", "record"
     )
     fields = F.col("record")
     return exploded.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklens.functions.columns import has_suffix, parse_double, parse_int
+from tracklens.functions.columns import explode_with_position, has_suffix, parse_double, parse_int
 from tracklens.functions.csv_text import csv_fields, csv_records, field_by_name, text_lines
 from tracklens.schemas import (
     FEATURE_BUCKET,
@@ -34,9 +34,8 @@ def csv_objects(objects: DataFrame) -> DataFrame:
 
 def lines(objects: DataFrame) -> DataFrame:
     """One row per text line: bucket, object_key, line_no (0 = header), line."""
-    return objects.select(
-        "bucket", "object_key", F.posexplode(text_lines(F.col("body"))).alias("line_no", "line")
-    ).select("bucket", "object_key", F.col("line_no").cast("int").alias("line_no"), "line")
+    exploded = explode_with_position(objects, ["bucket", "object_key"], text_lines(F.col("body")), "line_no", "line")
+    return exploded.select("bucket", "object_key", F.col("line_no").cast("int").alias("line_no"), "line")
 
 
 def data_lines(objects: DataFrame) -> DataFrame:
@@ -100,13 +99,11 @@ def header_check(objects: DataFrame) -> DataFrame:
 def records(objects: DataFrame) -> DataFrame:
     """One row per CSV data record: bucket, object_key, record_no (1-based),
     ``header`` (field names) and ``fields`` (unquoted text)."""
-    parsed = objects.select("bucket", "object_key", csv_records(F.col("body")).alias("recs"))
-    with_header = parsed.select(
-        "bucket",
-        "object_key",
-        csv_fields(F.get(F.col("recs"), 0)).alias("header"),
-        F.posexplode(F.slice(F.concat(F.col("recs"), F.array(F.lit(""))), 2, F.greatest(F.size("recs") - 1, F.lit(0)))).alias("i", "rec"),
+    parsed = objects.select("bucket", "object_key", csv_records(F.col("body")).alias("recs")).select(
+        "bucket", "object_key", "recs", csv_fields(F.get(F.col("recs"), 0)).alias("header")
     )
+    data = F.slice(F.concat(F.col("recs"), F.array(F.lit(""))), 2, F.greatest(F.size("recs") - 1, F.lit(0)))
+    with_header = explode_with_position(parsed, ["bucket", "object_key", "header"], data, "i", "rec")
     return with_header.select(
         "bucket",
         "object_key",
