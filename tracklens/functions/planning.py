@@ -28,7 +28,7 @@ def shared_dir(spark: SparkSession) -> str:
     Streaming checkpoints, stored tables and lineage cuts go below it, so they
     survive the loss of any executor.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not path:
         # Without a checkpoint folder, fall back to the warehouse folder, which
         # a cluster also keeps on shared storage.
@@ -36,6 +36,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a SparkContext (such as Spark Connect) only have the setting.
+        return None
+
+
 def unique_subdir(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the shared work folder, for one job run."""
     import uuid
@@ -49,9 +57,12 @@ def use_checkpoint_dir(spark: SparkSession) -> str:
     A checkpoint folder the session already names is kept; one is set only
     where none is set.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    current = _context_checkpoint_dir(spark)
     if current:
         return current
     path = f"{shared_dir(spark)}/checkpoints"
-    spark.sparkContext.setCheckpointDir(path)
+    try:
+        spark.sparkContext.setCheckpointDir(path)
+    except Exception:
+        spark.conf.set("spark.checkpoint.dir", path)
     return path

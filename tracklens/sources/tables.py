@@ -27,8 +27,13 @@ def spread(df: DataFrame) -> DataFrame:
     parse alone. Only then is a round-robin shuffle added; a large input
     already scans as many splits and passes through unchanged.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (such as Spark Connect) keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
 
