@@ -151,6 +151,8 @@ def test_lower_median_is_exact_on_large_groups_with_ties(spark):
     for k in range(4):
         vs = np.sort(values[keys == k])
         assert got[k] == vs[math.ceil(len(vs) / 2) - 1]
+    overall = feat.lower_median(df, [], "v", accuracy=1000).collect()[0]
+    assert overall.median == np.sort(values)[math.ceil(len(values) / 2) - 1] and overall.n == len(values)
 
 
 def test_asof_matches_brute_force(spark):
