@@ -55,13 +55,15 @@ def explode_pages(pages: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def snapshot_entries(pages: DataFrame, registry: DataFrame) -> DataFrame:
+def snapshot_entries(pages: DataFrame, registry: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """Every item of a kept page of a registered playlist, valid or not.
 
     Columns: playlist, playlist_uri, snapshot_date, pos, the snapshot fields and
-    ``reason`` (null for a valid entry).
+    ``reason`` (null for a valid entry). Pass ``labelled`` (from
+    ``label_pages``) to share one page selection between several outputs.
     """
-    registered = label_pages(pages, registry).where(F.col("playlist").isNotNull())
+    labelled = labelled if labelled is not None else label_pages(pages, registry)
+    registered = labelled.where(F.col("playlist").isNotNull())
     items = explode_pages(registered, "playlist", "playlist_uri", "snapshot_date")
     track = F.col("item.track")
     return items.select(
@@ -78,14 +80,16 @@ def snapshot_entries(pages: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_rows(pages: DataFrame, registry: DataFrame, with_uri: bool = False) -> DataFrame:
+def snapshot_rows(
+    pages: DataFrame, registry: DataFrame, with_uri: bool = False, labelled: DataFrame | None = None
+) -> DataFrame:
     """Valid snapshot rows keyed (playlist, snapshot_date, pos).
 
     With ``with_uri`` the playlist's URI is kept as well, for joins with data
     keyed by URI.
     """
     cols = SNAPSHOT_COLUMNS + (["playlist_uri"] if with_uri else [])
-    return snapshot_entries(pages, registry).where(F.col("reason").isNull()).select(*cols)
+    return snapshot_entries(pages, registry, labelled).where(F.col("reason").isNull()).select(*cols)
 
 
 def quarantined_items(pages: DataFrame, registry: DataFrame) -> DataFrame:
@@ -126,14 +130,15 @@ def raw_items(pages: DataFrame) -> DataFrame:
     )
 
 
-def snapshots(pages: DataFrame, registry: DataFrame) -> DataFrame:
+def snapshots(pages: DataFrame, registry: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """One row per snapshot of a registered playlist, with entry counts.
 
     A snapshot exists once any page of it is kept, even if its items are empty
     or all bad. Columns: playlist, playlist_uri, snapshot_date, entries,
     quarantined.
     """
-    registered = label_pages(pages, registry).where(F.col("playlist").isNotNull())
+    labelled = labelled if labelled is not None else label_pages(pages, registry)
+    registered = labelled.where(F.col("playlist").isNotNull())
     items = registered.select(
         "playlist",
         "playlist_uri",

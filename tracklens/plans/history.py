@@ -10,9 +10,11 @@ from tracklens.sources.tables import Tables
 
 
 def _rows_and_snaps(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Snapshot rows and the snapshot table from one shared page selection."""
     t = Tables(spark, root)
     pages, registry = t.playlist_pages, t.playlist_registry
-    return snap.snapshot_rows(pages, registry), snap.snapshots(pages, registry)
+    labelled = snap.label_pages(pages, registry)
+    return snap.snapshot_rows(pages, registry, labelled=labelled), snap.snapshots(pages, registry, labelled=labelled)
 
 
 def _rows(spark: SparkSession, root: str) -> DataFrame:
