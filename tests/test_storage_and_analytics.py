@@ -235,3 +235,19 @@ def test_track_clusters_cover_every_clustered_observation(spark):
     again = features.track_clusters(spark, root).toPandas()
     key = ["date", "cluster"]
     assert got.sort_values(key)[key + ["entries"]].reset_index(drop=True).equals(again.sort_values(key)[key + ["entries"]].reset_index(drop=True))
+
+
+def test_archive_report_set_reads_back_the_archive_profile(spark):
+    from tracklens.plans import archive
+
+    root = data_dir("sf0.01")
+    back = storage.archive_report_set(spark, root)
+    want = archive.feature_profile_from_archive(spark, root).select(
+        "feature",
+        F.date_format("date", "MM-dd-yyyy").alias("date"),
+        F.col("min_value").alias("min"),
+        F.col("max_value").alias("max"),
+        F.col("stddev_value").alias("stddev"),
+        F.col("mean_value").alias("avg"),
+    )
+    same(back, want)

@@ -71,6 +71,16 @@ def publish_report_set(spark: SparkSession, root: str) -> DataFrame:
     return sink.read_reports(spark, path)
 
 
+def archive_report_set(spark: SparkSession, root: str) -> DataFrame:
+    """The legacy report run end to end: per-date statistics over every archived
+    observation file, published as one CSV per measure and read back."""
+    from tracklens.plans.archive import feature_profile_from_archive
+
+    path = unique_subdir(spark, "archive-reports")
+    sink.publish_reports(feature_profile_from_archive(spark, root), path)
+    return sink.read_reports(spark, path)
+
+
 def stream_snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Flatten landed pages as a stream into the snapshot table."""
     store = TrackingStore(spark, unique_subdir(spark, "ingest"))
