@@ -478,6 +478,56 @@ SELECT bucket, CAST(event_time AS DATE) AS day,
 FROM e GROUP BY ALL
 """
 
+MEASURE_NAMES = MEASURE_LIST.replace(" ", "").split(",")[:-1]
+
+NOT_NUMBER = " OR ".join(
+    f"TRY_CAST(trim(recs[i + 1]->>'{f}') AS DOUBLE) IS NULL" for f in MEASURE_NAMES
+)
+
+LOOKUP_VALIDATION = f"""
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM feature_responses),
+arr AS (
+    SELECT request_id, playlist_uri, snapshot_date,
+           CASE WHEN CASE WHEN json_valid(body) THEN json_type(body) END = 'ARRAY'
+                THEN json_transform(body, '["JSON"]') END AS recs
+    FROM req
+), items AS (
+    SELECT request_id, recs, unnest(range(len(recs))) AS i FROM arr WHERE recs IS NOT NULL
+), counted AS (
+    SELECT request_id,
+           count(*) FILTER (WHERE recs[i + 1] IS NULL OR json_type(recs[i + 1]) = 'NULL') AS null_records,
+           count(*) FILTER (WHERE recs[i + 1] IS NOT NULL AND json_type(recs[i + 1]) <> 'NULL'
+                            AND (recs[i + 1]->>'uri' IS NULL OR {NOT_NUMBER})) AS bad_records
+    FROM items GROUP BY request_id
+)
+SELECT a.request_id, a.playlist_uri, a.snapshot_date,
+       CAST(coalesce(len(a.recs), 0) AS INTEGER) AS records,
+       CAST(coalesce(c.null_records, 0) AS INTEGER) AS null_records,
+       CAST(coalesce(c.bad_records, 0) AS INTEGER) AS bad_records,
+       a.recs IS NOT NULL AND coalesce(c.null_records, 0) + coalesce(c.bad_records, 0) = 0 AS valid
+FROM arr a LEFT JOIN counted c USING (request_id)
+"""
+
+CATALOG_QUARANTINE = """
+WITH req AS (SELECT DISTINCT ON (request_id) * FROM feature_responses),
+arr AS (
+    SELECT request_id, playlist_uri, snapshot_date, batch_no, requested_at,
+           CASE WHEN CASE WHEN json_valid(body) THEN json_type(body) END = 'ARRAY'
+                THEN json_transform(body, '["JSON"]') END AS recs
+    FROM req
+), items AS (
+    SELECT request_id, playlist_uri, snapshot_date, batch_no, requested_at, recs, unnest(range(len(recs))) AS i
+    FROM arr WHERE recs IS NOT NULL
+)
+SELECT request_id, playlist_uri, snapshot_date, batch_no, requested_at, CAST(NULL AS INTEGER) AS idx, 'bad_body' AS reason
+FROM arr WHERE recs IS NULL
+UNION ALL
+SELECT request_id, playlist_uri, snapshot_date, batch_no, requested_at, CAST(i AS INTEGER),
+       CASE WHEN recs[i + 1] IS NULL OR json_type(recs[i + 1]) = 'NULL' THEN 'null_record' ELSE 'no_uri' END
+FROM items
+WHERE recs[i + 1] IS NULL OR json_type(recs[i + 1]) = 'NULL' OR recs[i + 1]->>'uri' IS NULL
+"""
+
 SNAP = ["snapshot_rows"]
 OBS = ["observations"]
 LONG = ["measure_long"]
@@ -510,6 +560,8 @@ STATEMENTS = {
     "feature_drift": (LONG, FEATURE_DRIFT),
     "stream_notification_dedup": ([], STREAM_NOTIFICATION_DEDUP),
     "stream_arrival_counts": ([], STREAM_ARRIVAL_COUNTS),
+    "lookup_validation": ([], LOOKUP_VALIDATION),
+    "catalog_quarantine": ([], CATALOG_QUARANTINE),
     "page_gap_audit": ([], PAGE_GAP_AUDIT),
     "registry_orphans": ([], REGISTRY_ORPHANS),
     "landing_delay": ([], LANDING_DELAY),
