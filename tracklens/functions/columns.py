@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tracklens.schemas import FEATURES, feature_type
+from tracklens.schemas import feature_type
 
 
 def col_or_name(c: Column | str) -> Column:
@@ -114,11 +114,3 @@ def normalize_genre(c: Column | str = "genre") -> Column:
     g = F.regexp_replace(F.lower(F.trim(col_or_name(c))), r"\s+", "-")
     return F.when(col_or_name(c).isNull(), F.lit("unknown")).when(g == "rnb", F.lit("r&b")).otherwise(g)
 
-
-def days_since(c: Column | str, origin: str) -> Column:
-    return F.datediff(col_or_name(c), F.to_date(F.lit(origin)))
-
-
-def feature_struct(prefix: str = "") -> Column:
-    """Struct of the 12 features, read from columns named ``prefix + feature``."""
-    return F.struct(*[F.col(prefix + f).alias(f) for f in FEATURES])

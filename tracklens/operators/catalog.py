@@ -24,12 +24,6 @@ RECORD_TEXT = T.StructType(
 REQUEST_COLUMNS = ["request_id", "playlist_uri", "snapshot_date", "batch_no", "requested_at"]
 
 
-def parsed_bodies(responses: DataFrame) -> DataFrame:
-    """Each lookup with its body as an array of record texts (null if unparsable)."""
-    return responses.select(
-        *REQUEST_COLUMNS, F.from_json("body", T.ArrayType(T.StringType())).alias("records")
-    )
-
 
 def parsed_records(responses: DataFrame) -> DataFrame:
     """Each lookup with its body as an array of text-field records (null if unparsable)."""

@@ -56,11 +56,6 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     )
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a partitioned table back with its declared column order and types."""
-    df = spark.read.parquet(path)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
 
 def write_single_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with one headed CSV file holding all rows of ``df``.
