@@ -165,7 +165,7 @@ def artist_share(rows: DataFrame) -> DataFrame:
 
 def popularity_histogram(rows: DataFrame) -> DataFrame:
     """Entries per snapshot date and ten-point popularity bucket (100 in bucket 9)."""
-    bucket = F.when(F.col("popularity") >= 100, F.lit(9)).otherwise(F.floor(F.col("popularity") / 10)).cast("int")
+    bucket = F.when(F.col("popularity") == 100, F.lit(9)).otherwise(F.floor(F.col("popularity") / 10)).cast("int")
     return rows.groupBy("snapshot_date", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("entries"))
 
 

@@ -100,7 +100,7 @@ FROM snapshot_rows GROUP BY playlist, snapshot_date, main_artist
 
 POPULARITY_HISTOGRAM = """
 SELECT snapshot_date,
-       CAST(CASE WHEN popularity >= 100 THEN 9 ELSE floor(popularity / 10) END AS INTEGER) AS bucket,
+       CAST(CASE WHEN popularity = 100 THEN 9 ELSE floor(popularity / 10) END AS INTEGER) AS bucket,
        count(*) AS entries
 FROM snapshot_rows GROUP BY ALL
 """
