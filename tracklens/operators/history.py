@@ -152,6 +152,7 @@ def top_by_presence(rows: DataFrame, k: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("presence")
     )
     top = presence.orderBy(F.col("presence").desc(), F.col("uri").asc()).limit(k)
+    # The ranking window only sees the k rows left after the limit.
     rank = F.row_number().over(Window.orderBy(F.col("presence").desc(), F.col("uri").asc()))
     return top.select(rank.cast("int").alias("rank"), "uri", "presence")
 
