@@ -1,25 +1,8 @@
-"""Helpers that keep joins and storage choices explicit and checked."""
+"""Helpers for the shared work folder of stored tables and checkpoints."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A dimension table is broadcast only when it is proven to hold at most this
-# many rows; beyond that the join is left to a shuffle join chosen by Spark.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` only if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap on a small
-    dimension and stops early on a large one. Larger inputs keep the
-    shuffle join (and AQE may still broadcast them at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -9,7 +9,6 @@ from pyspark.sql import types as T
 
 from tracklens.functions.columns import cast_feature, explode_with_position, parse_double, parse_int
 from tracklens.functions.csv_text import text_lines
-from tracklens.functions.planning import bounded_broadcast
 from tracklens.operators.catalog import RECORD_TEXT
 from tracklens.schemas import FEATURES, SNAPSHOT_BUCKET
 from tracklens.sources.archive import label_columns, string_records
@@ -80,7 +79,7 @@ def positional_records(responses: DataFrame, snapshots: DataFrame) -> DataFrame:
 def pair_by_position(objects: DataFrame, registry: DataFrame, responses: DataFrame) -> DataFrame:
     """Record i of a snapshot's lookups paired with entry i of its archived file."""
     entries = snapshot_file_entries(objects)
-    names = bounded_broadcast(registry.select("playlist", "playlist_uri"))
+    names = registry.select("playlist", "playlist_uri")
     files = snapshot_files(objects).select("playlist", F.col("label_date").alias("snapshot_date"))
     snaps = files.join(names, "playlist")
     recs = positional_records(responses, snaps).join(snaps, ["playlist_uri", "snapshot_date"])

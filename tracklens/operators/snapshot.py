@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklens.functions.columns import first_name, iso_date_prefix
-from tracklens.functions.planning import bounded_broadcast
 from tracklens.schemas import SNAPSHOT_COLUMNS
 
 PAGE_KEY = ["playlist_uri", "snapshot_date", "page_offset"]
@@ -32,9 +31,15 @@ def kept_pages(pages: DataFrame, columns: tuple[str, ...] = ("items",)) -> DataF
 
 
 def label_pages(pages: DataFrame, registry: DataFrame) -> DataFrame:
-    """Kept pages with the registry name of their playlist (null if unregistered)."""
+    """Kept pages with the registry name of their playlist (null if unregistered).
+
+    The registry is a small dimension: Spark broadcasts it when its size
+    estimate is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+    execution re-checks with the measured size at run time; a registry too
+    large for either stays a shuffle join.
+    """
     names = registry.select("playlist_uri", "playlist").where(F.col("playlist_uri").isNotNull())
-    return kept_pages(pages).join(bounded_broadcast(names), "playlist_uri", "left")
+    return kept_pages(pages).join(names, "playlist_uri", "left")
 
 
 def bad_item_reason(item: Column) -> Column:

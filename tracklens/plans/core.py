@@ -86,11 +86,10 @@ def playlist_feature_profile(spark: SparkSession, root: str) -> DataFrame:
 def genre_feature_profile(spark: SparkSession, root: str) -> DataFrame:
     """Mean and deviation per normalized genre, date and measure."""
     from tracklens.functions.columns import normalize_genre
-    from tracklens.functions.planning import bounded_broadcast
 
     t = Tables(spark, root)
     genres = t.playlist_registry.select("playlist", normalize_genre("genre").alias("genre"))
-    obs = observations(spark, root).join(bounded_broadcast(genres), "playlist", "left")
+    obs = observations(spark, root).join(genres, "playlist", "left")
     obs = obs.withColumn("genre", F.coalesce("genre", F.lit("unknown")))
     return stats.measure_stats(obs, ["genre", "date"], stats=("n", "mean_value", "stddev_value"))
 

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from tracklens.functions.planning import bounded_broadcast
 from tracklens.operators import catalog as cat
 from tracklens.operators import enrich as enr
 from tracklens.operators import lookups as lookups_ops
@@ -136,7 +135,7 @@ class TrackingStore:
         if rows is None:
             return None
         uris = registry.select("playlist", "playlist_uri")
-        return rows.where(F.col("snapshot_date").isin(dates)).join(bounded_broadcast(uris), "playlist")
+        return rows.where(F.col("snapshot_date").isin(dates)).join(uris, "playlist")
 
     def refresh_catalog(self, dates: list) -> None:
         """Rewrite the feature catalog and the lookup quarantine for ``dates``."""
