@@ -53,11 +53,10 @@ def lookup_records(responses: DataFrame) -> DataFrame:
 
 def valid_records(responses: DataFrame) -> DataFrame:
     """Non-null records that name a track, with ``lookup_date``."""
-    return (
-        lookup_records(responses)
-        .where(~F.col("is_null") & F.col("uri").isNotNull())
-        .withColumn("lookup_date", F.to_date("requested_at"))
-        .drop("raw", "is_null")
+    records = lookup_records(responses)
+    keep = [c for c in records.columns if c not in ("raw", "is_null")]
+    return records.where(~F.col("is_null") & F.col("uri").isNotNull()).select(
+        *keep, F.to_date("requested_at").alias("lookup_date")
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklens.schemas import FEATURES, OBSERVATION_COLUMNS
+from tracklens.schemas import FEATURES
 
 JOIN_KEY = ["playlist_uri", "snapshot_date", "uri"]
 
@@ -27,7 +27,7 @@ def enrich(snap: DataFrame, catalog: DataFrame, run_date: bool = False) -> DataF
     """
     joined = _matched(snap, catalog, "inner")
     date = F.col("lookup_date") if run_date else F.col("snapshot_date")
-    extra = ["snapshot_date"] if run_date else []
+    extra = [F.col("snapshot_date")] if run_date else []
     return joined.select(
         "playlist",
         *extra,
@@ -37,7 +37,7 @@ def enrich(snap: DataFrame, catalog: DataFrame, run_date: bool = False) -> DataF
         F.col("lookup_date").alias("enriched_on"),
         *FEATURES,
         F.col("popularity").cast("double").alias("popularity"),
-    ).select(*(OBSERVATION_COLUMNS[:2] + extra + OBSERVATION_COLUMNS[2:]))
+    )
 
 
 def unmatched_entries(snap: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -59,8 +59,8 @@ def measure_stats(
 def profile(df: DataFrame, keys: Sequence[str] = ("date",), measures: Sequence[str] = MEASURES, scale: int = 3) -> DataFrame:
     """Rounded min, max, sample standard deviation and mean per group and measure."""
     stats = ("min_value", "max_value", "stddev_value", "mean_value")
-    long = measure_stats(df, list(keys), measures, stats)
-    return replace_columns(long, stats, lambda c: round_stat(c, scale))
+    grouped = unpivot_measures(df, list(keys), measures).groupBy(*keys, "feature")
+    return replace_columns(grouped.agg(*_stat_exprs(F.col("value"), stats)), stats, lambda c: round_stat(c, scale))
 
 
 def measure_report(stats: DataFrame, measure: str) -> DataFrame:
