@@ -161,3 +161,16 @@ def test_feature_versions_merge_into_the_stored_table(spark, scratch):
     stored = spark.read.parquet(store.versions).drop("uri_bucket")
     same(stored, lookups.feature_versions(Tables(spark, root).feature_responses))
     same(spark.read.parquet(store.catalog).select(*core.feature_catalog(spark, root).columns), core.feature_catalog(spark, root))
+
+
+def test_scheduled_refresh_resumes_after_a_stop(spark, scratch):
+    from tracklens.plans.storage import table_glob, weekly_refresh
+
+    root = data_dir("sf0.001")
+    base = os.path.join(scratch, "deploy")
+    store = TrackingStore(spark, base)
+    # A run that stopped after landing and flattening the pages only.
+    jobs.ingest_pages(store, Tables(spark, root).playlist_registry, table_glob(root, "playlist_pages"), enrich=True)
+    resumed = weekly_refresh(spark, root, base=base)
+    same(resumed, core.feature_profile(spark, root))
+    same(spark.read.parquet(store.observations).select(*OBSERVATION_COLUMNS), core.enrich_snapshot(spark, root))
