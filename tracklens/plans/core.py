@@ -113,3 +113,12 @@ def unmatched_snapshot_entries(spark: SparkSession, root: str) -> DataFrame:
     rows = snapshot_rows(spark, root, with_uri=True)
     unmatched = enr.unmatched_entries(rows, catalog(spark, root))
     return unmatched.select("playlist", "snapshot_date", "pos", "uri", "reason")
+
+
+def market_feature_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and deviation per registry market, date and measure ('unknown' if unset)."""
+    t = Tables(spark, root)
+    markets = t.playlist_registry.select("playlist", F.coalesce("market", F.lit("unknown")).alias("market"))
+    obs = observations(spark, root).join(markets, "playlist", "left")
+    obs = obs.withColumn("market", F.coalesce("market", F.lit("unknown")))
+    return stats.measure_stats(obs, ["market", "date"], stats=("n", "mean_value", "stddev_value"))

@@ -62,6 +62,13 @@ FROM measure_long m LEFT JOIN g USING (playlist)
 GROUP BY ALL
 """
 
+MARKET_FEATURE_PROFILE = """
+SELECT coalesce(r.market, 'unknown') AS market, m.date, m.feature, count(m.value) AS n,
+       avg(m.value) AS mean_value, stddev_samp(m.value) AS stddev_value
+FROM measure_long m LEFT JOIN playlist_registry r USING (playlist)
+GROUP BY ALL
+"""
+
 WEEKLY_FEATURE_PROFILE = """
 WITH w AS (SELECT CAST(date_trunc('week', date) AS DATE) AS week, * FROM measure_long)
 SELECT week, feature, count(DISTINCT date) AS runs, count(value) AS n, min(value) AS min_value,
@@ -539,6 +546,7 @@ STATEMENTS = {
     "playlist_feature_profile": (LONG, PLAYLIST_FEATURE_PROFILE),
     "genre_feature_profile": (LONG, GENRE_FEATURE_PROFILE),
     "weekly_feature_profile": (LONG, WEEKLY_FEATURE_PROFILE),
+    "market_feature_profile": (LONG, MARKET_FEATURE_PROFILE),
     "feature_change_between_snapshots": (LONG, FEATURE_CHANGE_BETWEEN_SNAPSHOTS),
     "feature_moving_average": (LONG, FEATURE_MOVING_AVERAGE),
     "feature_trend": (LONG, FEATURE_TREND),
