@@ -283,3 +283,16 @@ def test_landing_delay_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert (row.pages, row.late_pages, row.max_delay_hours) == (2, 1, 37.0)
+
+
+def test_strict_flattening_fails_on_a_bad_item(spark):
+    from pyspark.errors import PySparkException
+
+    good = [{"added_at": "2024-06-01T00:00:00Z", "track": track("track:a", "A", 1, ["X"])}]
+    bad = good + [{"added_at": "2024-06-01T00:00:00Z", "track": None}]
+    ok = pages_df(spark, [page(1, "pl:night", D(2024, 6, 1), 0, good)])
+    assert snap.snapshot_rows(ok, registry(spark), on_error="fail").count() == 1
+    with pytest.raises(PySparkException):
+        snap.snapshot_rows(pages_df(spark, [page(2, "pl:night", D(2024, 6, 1), 0, bad)]), registry(spark), on_error="fail").collect()
+    with pytest.raises(ValueError):
+        snap.snapshot_rows(ok, registry(spark), on_error="skip")

@@ -86,15 +86,28 @@ def snapshot_entries(pages: DataFrame, registry: DataFrame, labelled: DataFrame
 
 
 def snapshot_rows(
-    pages: DataFrame, registry: DataFrame, with_uri: bool = False, labelled: DataFrame | None = None
+    pages: DataFrame,
+    registry: DataFrame,
+    with_uri: bool = False,
+    labelled: DataFrame | None = None,
+    on_error: str = "quarantine",
 ) -> DataFrame:
     """Valid snapshot rows keyed (playlist, snapshot_date, pos).
 
     With ``with_uri`` the playlist's URI is kept as well, for joins with data
-    keyed by URI.
+    keyed by URI. With ``on_error="quarantine"`` (the default) bad items are
+    left out here and reported by ``quarantined_items``; with
+    ``on_error="fail"`` the job fails on the first bad item instead.
     """
     cols = SNAPSHOT_COLUMNS + (["playlist_uri"] if with_uri else [])
-    return snapshot_entries(pages, registry, labelled).where(F.col("reason").isNull()).select(*cols)
+    entries = snapshot_entries(pages, registry, labelled)
+    if on_error == "fail":
+        message = F.concat_ws(" ", F.lit("bad playlist item:"), "reason", "playlist", F.col("snapshot_date").cast("string"), F.col("pos").cast("string"))
+        checked = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+        return entries.where(checked).select(*cols)
+    if on_error != "quarantine":
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    return entries.where(F.col("reason").isNull()).select(*cols)
 
 
 def quarantined_items(pages: DataFrame, registry: DataFrame) -> DataFrame:
