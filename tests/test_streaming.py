@@ -94,6 +94,12 @@ def test_scheduled_refresh_is_idempotent(spark, scratch):
     again = weekly_refresh(spark, root, base=base)
     same(again, first)
     same(spark.read.parquet(store.snapshots).select(*SNAPSHOT_COLUMNS), core.snapshot_playlist(spark, root))
+    bad_items = core.quarantine_bad_items(spark, root)
+    same(store.quarantined_items().select(*bad_items.columns), bad_items)
+    unmatched = core.unmatched_snapshot_entries(spark, root)
+    same(store.unmatched_entries().select(*unmatched.columns), unmatched)
+    bad_lookups = core.catalog_quarantine(spark, root)
+    same(spark.read.parquet(store.quarantine_lookups).select(*bad_lookups.columns), bad_lookups)
 
 
 def test_notification_streams(spark, scratch):

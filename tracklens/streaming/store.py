@@ -82,12 +82,14 @@ class TrackingStore:
         return self.path("quarantine/lookups")
 
     @property
-    def quarantine_items(self) -> str:
-        return self.path("quarantine/items")
+    def item_status(self) -> str:
+        """Every item of every kept page with its quarantine reason (null if good)."""
+        return self.path("quarantine/item_status")
 
     @property
-    def quarantine_entries(self) -> str:
-        return self.path("quarantine/entries")
+    def entry_status(self) -> str:
+        """Every snapshot entry with its enrichment reason (null if matched)."""
+        return self.path("quarantine/entry_status")
 
     @property
     def reports(self) -> str:
@@ -119,15 +121,32 @@ class TrackingStore:
     # Derived tables -----------------------------------------------------
 
     def refresh_snapshots(self, registry: DataFrame, dates: list) -> None:
-        """Rewrite the snapshot table and item quarantine for ``dates``."""
+        """Rewrite the snapshot table and the item status for ``dates``.
+
+        The status table holds every item of the kept pages (reason null when
+        good) plus one row per page of an unregistered playlist, so each
+        touched date always has rows and its partition is replaced whole,
+        even when a re-fetch has cleared all its bad items.
+        """
         pages = self.landed(self.pages, PLAYLIST_PAGES, dates)
         if pages is None:
             return
-        entries = snap.snapshot_entries(pages, registry)
+        labelled = snap.label_pages(pages, registry)
+        entries = snap.snapshot_entries(pages, registry, labelled)
         rows = entries.where(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS)
         write_partitions(rows, self.snapshots, ["snapshot_date"])
-        bad = snap.quarantined_items(pages, registry)
-        write_partitions(bad, self.quarantine_items, ["snapshot_date"])
+        orphans = labelled.where(F.col("playlist").isNull()).select(
+            "playlist_uri",
+            "snapshot_date",
+            F.lit(None).cast("int").alias("pos"),
+            F.lit("unregistered_playlist").alias("reason"),
+        )
+        status = entries.select("playlist_uri", "snapshot_date", "pos", "reason").unionByName(orphans)
+        write_partitions(status, self.item_status, ["snapshot_date"])
+
+    def quarantined_items(self) -> DataFrame | None:
+        status = self.read(self.item_status)
+        return None if status is None else status.where(F.col("reason").isNotNull())
 
     def snapshot_rows(self, registry: DataFrame, dates: list) -> DataFrame | None:
         """Stored snapshot rows of ``dates`` with their playlist URI."""
@@ -146,19 +165,33 @@ class TrackingStore:
         write_partitions(cat.quarantined_lookups(lookups), self.quarantine_lookups, ["snapshot_date"])
 
     def refresh_observations(self, rows: DataFrame | None, dates: list) -> None:
-        """Rewrite observations and unmatched entries for ``dates``.
+        """Rewrite observations and the entry status for ``dates``.
 
         The catalog is read back from its stored partitions, so it is
-        computed once per refresh and its lineage is cut.
+        computed once per refresh and its lineage is cut. The status table
+        holds every snapshot entry of the dates (reason null when matched),
+        so a date whose entries all found features replaces its partition
+        too; before any lookup has landed every entry is unmatched.
         """
-        catalog = self.read(self.catalog)
-        if rows is None or catalog is None:
+        if rows is None:
             return
         rows = rows.where(F.col("snapshot_date").isin(dates))
-        catalog = catalog.where(F.col("snapshot_date").isin(dates))
-        obs = enr.enrich(rows, catalog).select(*OBSERVATION_COLUMNS)
-        write_partitions(obs, self.observations, ["date"])
-        write_partitions(enr.unmatched_entries(rows, catalog), self.quarantine_entries, ["snapshot_date"])
+        catalog = self.read(self.catalog)
+        if catalog is None:
+            status = rows.withColumn("reason", F.lit("no_features"))
+        else:
+            catalog = catalog.where(F.col("snapshot_date").isin(dates))
+            obs = enr.enrich(rows, catalog).select(*OBSERVATION_COLUMNS)
+            write_partitions(obs, self.observations, ["date"])
+            matched = catalog.select(*enr.JOIN_KEY).withColumn("matched", F.lit(True))
+            status = rows.join(matched, enr.JOIN_KEY, "left").select(
+                *rows.columns, F.when(F.col("matched").isNull(), F.lit("no_features")).alias("reason")
+            )
+        write_partitions(status, self.entry_status, ["snapshot_date"])
+
+    def unmatched_entries(self) -> DataFrame | None:
+        status = self.read(self.entry_status)
+        return None if status is None else status.where(F.col("reason").isNotNull())
 
     def refresh_versions(self, batch: DataFrame) -> None:
         """Merge newly landed lookups into the stored feature-version table.
