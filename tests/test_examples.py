@@ -296,3 +296,16 @@ def test_strict_flattening_fails_on_a_bad_item(spark):
         snap.snapshot_rows(pages_df(spark, [page(2, "pl:night", D(2024, 6, 1), 0, bad)]), registry(spark), on_error="fail").collect()
     with pytest.raises(ValueError):
         snap.snapshot_rows(ok, registry(spark), on_error="skip")
+
+
+def test_a_body_that_is_not_a_json_array_is_unparsable(spark):
+    # Made-up bodies: a lone object, a JSON null and an empty array.
+    day = D(2024, 7, 6)
+    rows = [
+        {"request_id": i, "playlist_uri": "pl:night", "snapshot_date": day, "batch_no": 0, "requested_at": TS(2024, 7, 6, 8), "body": b}
+        for i, b in enumerate([json.dumps(record("track:a")), "null", "[]", " " + json.dumps([record("track:b")])])
+    ]
+    responses = responses_df(spark, rows)
+    assert [r.uri for r in cat.feature_catalog(responses).collect()] == ["track:b"]
+    bad = sorted((r.request_id, r.reason) for r in cat.quarantined_lookups(responses).collect())
+    assert bad == [(0, "bad_body"), (1, "bad_body")]

@@ -8,7 +8,7 @@ its stored type, so a value that is not a number nulls only its own field.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,11 +25,18 @@ REQUEST_COLUMNS = ["request_id", "playlist_uri", "snapshot_date", "batch_no", "r
 
 
 
+def record_array(body: Column) -> Column:
+    """A lookup body as an array of text-field records, or null unless it is a JSON array.
+
+    ``from_json`` would wrap a lone JSON object into a one-element array, so
+    the body must open with '[' to count as a response.
+    """
+    return F.when(body.rlike(r"^\s*\["), F.from_json(body, T.ArrayType(RECORD_TEXT)))
+
+
 def parsed_records(responses: DataFrame) -> DataFrame:
     """Each lookup with its body as an array of text-field records (null if unparsable)."""
-    return responses.select(
-        *REQUEST_COLUMNS, F.from_json("body", T.ArrayType(RECORD_TEXT)).alias("records")
-    )
+    return responses.select(*REQUEST_COLUMNS, record_array(F.col("body")).alias("records"))
 
 
 def lookup_records(responses: DataFrame) -> DataFrame:

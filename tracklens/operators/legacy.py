@@ -5,11 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tracklens.functions.columns import cast_feature, explode_with_position, parse_double, parse_int
 from tracklens.functions.csv_text import text_lines
-from tracklens.operators.catalog import RECORD_TEXT
+from tracklens.operators.catalog import record_array
 from tracklens.schemas import FEATURES, SNAPSHOT_BUCKET
 from tracklens.sources.archive import label_columns, string_records
 
@@ -58,7 +57,7 @@ def positional_records(responses: DataFrame, snapshots: DataFrame) -> DataFrame:
         "snapshot_date",
         "batch_no",
         F.col("b.requested_at").alias("requested_at"),
-        F.from_json("b.body", T.ArrayType(RECORD_TEXT)).alias("records"),
+        record_array(F.col("b.body")).alias("records"),
     ).withColumn("n", F.coalesce(F.size("records"), F.lit(0)))
     w = Window.partitionBy("playlist_uri", "snapshot_date").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parsed.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0)))
