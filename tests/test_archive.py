@@ -249,3 +249,18 @@ def test_typed_observation_scan_matches_python(spark):
         for r in archive.observation_typed(objects).collect()
     }
     assert got == want and want
+
+
+def test_stray_quotes_follow_common_csv_rules(spark):
+    from pyspark.sql import functions as F
+
+    from tracklens.functions import csv_text
+
+    # Made-up bodies: a quote inside an unquoted field, text after a closing
+    # quote, doubled quotes, and a quoted line break.
+    bodies = ['x,"a"b,c\n', 'a,b"c,d\r\ne,"f,g",h\r\n', 'x,"y""z",w\ni,j k"l,m"\n', 'p,"two\nlines",q']
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    got = df.select("i", F.transform(csv_text.csv_records(F.col("body")), csv_text.csv_fields).alias("recs")).collect()
+    for r in got:
+        want = [[None if v == "" else v for v in row] for row in python_records(bodies[r.i])]
+        assert [list(x) for x in r.recs] == want

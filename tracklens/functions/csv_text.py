@@ -15,12 +15,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A record: runs of unquoted characters or quoted sections (which may span
-# lines), up to the line end. Possessive quantifiers keep matching linear.
-RECORD = r'((?:[^"\n]++|"(?:[^"]++|"")*+")*+)\n'
+# One field: a quoted section (which may span lines, with doubled quotes
+# inside) plus any text up to the next comma, or plain text. A quote only
+# opens a quoted section at the start of a field, as in common CSV readers.
+# Possessive quantifiers keep matching linear.
+FIELD_TEXT = r'(?:"(?:[^"]++|"")*+"[^,\n]*+|[^,\n]*+)'
 
-# A field: a quoted section or plain text, after the start or a comma.
-FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# A record: fields separated by commas, up to the line end.
+RECORD = r"(" + FIELD_TEXT + r"(?:," + FIELD_TEXT + r")*+)\n"
+
+# A field within one record, after the start or a comma.
+FIELD = r'(?:^|,)("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
 def text_lines(body: Column) -> Column:
@@ -48,10 +53,16 @@ def csv_fields(record: Column) -> Column:
 
 
 def unquote(f: Column) -> Column:
-    """Field text without its quotes; an empty unquoted field is null."""
-    quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-    inner = F.regexp_replace(F.substr(f, F.lit(2), F.length(f) - 2), '""', '"')
-    return F.when(f == "", F.lit(None).cast("string")).when(quoted, inner).otherwise(f)
+    """Field text without its quotes; an empty unquoted field is null.
+
+    A quoted field loses its enclosing quotes and doubled quotes become one;
+    text after the closing quote is kept, as common CSV readers do.
+    """
+    quoted = F.regexp_extract(f, r'(?s)^"((?:[^"]|"")*)"', 1)
+    tail = F.regexp_extract(f, r'(?s)^"(?:[^"]|"")*"(.*)$', 1)
+    is_quoted = f.rlike(r'(?s)^"(?:[^"]|"")*"')
+    inner = F.concat(F.regexp_replace(quoted, '""', '"'), tail)
+    return F.when(f == "", F.lit(None).cast("string")).when(is_quoted, inner).otherwise(f)
 
 
 def field_by_name(header: Column, fields: Column, name: str) -> Column:
