@@ -180,3 +180,26 @@ def test_scheduled_refresh_resumes_after_a_stop(spark, scratch):
     resumed = weekly_refresh(spark, root, base=base)
     same(resumed, core.feature_profile(spark, root))
     same(spark.read.parquet(store.observations).select(*OBSERVATION_COLUMNS), core.enrich_snapshot(spark, root))
+
+
+def test_compaction_keeps_the_landed_rows(spark, scratch):
+    import glob
+
+    root = data_dir("sf0.001")
+    landing = os.path.join(scratch, "pages")
+    staged = land_parts("playlist_pages", landing, parts=6, scale="sf0.001")
+    store = TrackingStore(spark, os.path.join(scratch, "store"))
+    registry = Tables(spark, root).playlist_registry
+    arrive(staged, landing)
+    arrive(staged, landing, "again.parquet")
+    jobs.ingest_pages(store, registry, landing, max_files=1)
+    before = {d: len(glob.glob(f"{d}/*.parquet")) for d in glob.glob(f"{store.pages}/snapshot_date=*")}
+    done = store.compact(max_files=1)
+    assert done
+    after = {d: len(glob.glob(f"{d}/*.parquet")) for d in glob.glob(f"{store.pages}/snapshot_date=*")}
+    assert sum(after.values()) < sum(before.values())
+    pages = Tables(spark, root).playlist_pages
+    assert spark.read.parquet(store.pages).count() == pages.select("fetch_id").distinct().count()
+    dates = [r[0] for r in pages.select("snapshot_date").distinct().collect()]
+    store.refresh_snapshots(registry, dates)
+    same(spark.read.parquet(store.snapshots).select(*SNAPSHOT_COLUMNS), core.snapshot_playlist(spark, root))

@@ -109,13 +109,15 @@ def weekly_refresh(spark: SparkSession, root: str, base: str | None = None) -> D
 
     With ``base`` naming an existing deployment folder, a run only processes
     what landed since the last one; running again with nothing new changes
-    nothing.
+    nothing. Date partitions of the landed stores that micro-batches have
+    split into many small files are compacted at the end of the run.
     """
     t = Tables(spark, root)
     store = TrackingStore(spark, base or unique_subdir(spark, "weekly"))
     registry = t.playlist_registry
     jobs.ingest_pages(store, registry, table_glob(root, "playlist_pages"), enrich=True)
     jobs.enrich_lookups(store, table_glob(root, "feature_responses"), registry=registry, statistics=True, versions=True)
+    store.compact()
     store.republish()
     return _read_table(spark, store.statistics, sink.STATS_SCHEMA.fieldNames())
 

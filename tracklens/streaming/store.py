@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
+from tracklens.functions.planning import use_checkpoint_dir
 from tracklens.operators import catalog as cat
 from tracklens.operators import enrich as enr
 from tracklens.operators import lookups as lookups_ops
@@ -118,6 +119,34 @@ class TrackingStore:
         df = df.where(F.col("snapshot_date").isin(dates))
         return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
+    def compact(self, max_files: int = 4) -> list:
+        """Rewrite crowded date partitions of the landed stores as few files.
+
+        Micro-batches append small files; a date partition holding more than
+        ``max_files`` files is rewritten with its copies collapsed by id. The
+        rows are first checkpointed to the shared checkpoint folder, which
+        cuts their lineage from the files being replaced. Returns the dates
+        rewritten per store.
+        """
+        done = []
+        for path, schema, key in ((self.pages, PLAYLIST_PAGES, "fetch_id"), (self.lookups, FEATURE_RESPONSES, "request_id")):
+            stored = self.read(path)
+            if stored is None:
+                continue
+            counts: dict[str, int] = {}
+            for name in stored.inputFiles():
+                part = [p for p in name.split("/") if p.startswith("snapshot_date=")]
+                if part:
+                    counts[part[0]] = counts.get(part[0], 0) + 1
+            crowded = sorted(p.split("=", 1)[1] for p, n in counts.items() if n > max_files)
+            if not crowded:
+                continue
+            use_checkpoint_dir(self.spark)
+            rows = self.landed(path, schema, crowded).dropDuplicates([key]).checkpoint()
+            write_partitions(rows, path, ["snapshot_date"])
+            done.append((path, crowded))
+        return done
+
     # Derived tables -----------------------------------------------------
 
     def refresh_snapshots(self, registry: DataFrame, dates: list) -> None:
