@@ -166,6 +166,11 @@ def test_feature_versions_merge_into_the_stored_table(spark, scratch):
     jobs.enrich_lookups(store, landing, snapshot_rows=rows, versions=True, max_files=1)
     stored = spark.read.parquet(store.versions).drop("uri_bucket")
     same(stored, lookups.feature_versions(Tables(spark, root).feature_responses))
+    store.compact(max_files=1)
+    from tracklens.operators.catalog import valid_records
+
+    distinct = valid_records(Tables(spark, root).feature_responses).select("request_id", "idx").distinct().count()
+    assert spark.read.parquet(store.records).count() == distinct
     same(spark.read.parquet(store.catalog).select(*core.feature_catalog(spark, root).columns), core.feature_catalog(spark, root))
 
 

@@ -122,28 +122,35 @@ class TrackingStore:
     def compact(self, max_files: int = 4) -> list:
         """Rewrite crowded date partitions of the landed stores as few files.
 
-        Micro-batches append small files; a date partition holding more than
-        ``max_files`` files is rewritten with its copies collapsed by id. The
+        Micro-batches append small files; a partition (a snapshot date, or a
+        URI bucket of the parsed records) holding more than ``max_files``
+        files is rewritten with its copies collapsed by id. The
         rows are first checkpointed to the shared checkpoint folder, which
         cuts their lineage from the files being replaced. Returns the dates
         rewritten per store.
         """
         done = []
-        for path, schema, key in ((self.pages, PLAYLIST_PAGES, "fetch_id"), (self.lookups, FEATURE_RESPONSES, "request_id")):
+        stores = (
+            (self.pages, "snapshot_date", ["fetch_id"]),
+            (self.lookups, "snapshot_date", ["request_id"]),
+            (self.records, "uri_bucket", ["request_id", "idx"]),
+        )
+        for path, part_col, key in stores:
             stored = self.read(path)
             if stored is None:
                 continue
             counts: dict[str, int] = {}
             for name in stored.inputFiles():
-                part = [p for p in name.split("/") if p.startswith("snapshot_date=")]
+                part = [p for p in name.split("/") if p.startswith(part_col + "=")]
                 if part:
                     counts[part[0]] = counts.get(part[0], 0) + 1
             crowded = sorted(p.split("=", 1)[1] for p, n in counts.items() if n > max_files)
             if not crowded:
                 continue
             use_checkpoint_dir(self.spark)
-            rows = self.landed(path, schema, crowded).dropDuplicates([key]).checkpoint()
-            write_partitions(rows, path, ["snapshot_date"])
+            values = F.col(part_col).cast("string").isin(crowded)
+            rows = stored.where(values).dropDuplicates(key).checkpoint()
+            write_partitions(rows, path, [part_col])
             done.append((path, crowded))
         return done
 
