@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.llm import decontamination, mixing, secrets, sharding
-from tracklens.llm.common import read
+from tracklens.llm import decontamination, language, mixing, secrets, sharding, toxicity
+from tracklens.llm.common import held_fold, read
+
+# A document counts as toxic from this score on.
+TOXIC_FROM = 0.7
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,3 +51,19 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(_digest(base), 256).alias("base_sha256"),
         _digest(F.col("spans")).alias("spans"),
     )
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from the labels of two thirds of the ids."""
+    fold = held_fold(F.col("doc_id"), 3)
+    scored = toxicity.score_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"), usable=fold != 1)
+    return scored.select(
+        "doc_id", (fold == 1).alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the languages given for two thirds of the ids."""
+    fold = held_fold(F.col("doc_id"), 3)
+    found = language.identify_language(read(spark, folder, "documents"), usable=fold != 1)
+    return found.select("doc_id", (fold == 1).alias("held_out"), "lang_pred", "score", "sure")
