@@ -125,12 +125,18 @@ def contamination(documents: DataFrame, benchmark: DataFrame, length: int = 13,
     is contaminated when at least one in ``least`` of its words is hit. Null and empty texts have no words and are clean; copies of a
     text get the same answer; an empty benchmark contaminates nothing.
     """
-    kept = documents.select("doc_id", "text", "lang", "source", "n_chars").withColumn("text_key", text_key(F.col("text")))
-    joined = kept.join(find_passages(documents, benchmark, length), "text_key", "left").drop("text_key")
+    # Words are counted before the join, so that a caller who needs no texts moves none.
+    kept = documents.select("doc_id", "text", "lang", "source", "n_chars").withColumns(
+        {
+            "text_key": text_key(F.col("text")),
+            "n_words": F.coalesce(F.regexp_count("text", F.lit(RUN)), F.lit(0)).cast("long"),
+        }
+    )
+    passages = store(find_passages(documents, benchmark, length), "passages")
+    joined = kept.join(passages, "text_key", "left").drop("text_key")
     hit = F.coalesce(_covered(F.col("spans")), F.lit(0))
     return joined.withColumns(
         {
-            "n_words": F.coalesce(F.regexp_count("text", F.lit(RUN)), F.lit(0)).cast("long"),
             "n_hit": hit,
             "items": F.coalesce("items", F.array().cast("array<string>")),
         }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.llm import decontamination, language, mixing, secrets, sharding, toxicity
+from tracklens.llm import decontamination, language, mixing, near_duplicates, secrets, sharding, toxicity
 from tracklens.llm.common import held_fold, read
 
 # A document counts as toxic from this score on.
@@ -67,3 +67,9 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     fold = held_fold(F.col("doc_id"), 3)
     found = language.identify_language(read(spark, folder, "documents"), usable=fold != 1)
     return found.select("doc_id", (fold == 1).alias("held_out"), "lang_pred", "score", "sure")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document and how many different texts it is linked with."""
+    found = near_duplicates.near_duplicates(read(spark, folder, "documents"), least=0.8)
+    return found.select("doc_id", F.col("group").alias("class_id"), "links")
