@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.llm import decontamination, language, mixing, near_duplicates, secrets, sharding, toxicity
+from tracklens.llm import decontamination, language, language_model, mixing, near_duplicates, secrets, sharding, toxicity
 from tracklens.llm.common import held_fold, read
 
 # A document counts as toxic from this score on.
@@ -73,3 +73,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document and how many different texts it is linked with."""
     found = near_duplicates.near_duplicates(read(spark, folder, "documents"), least=0.8)
     return found.select("doc_id", F.col("group").alias("class_id"), "links")
+
+
+def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """How well every document is predicted by models of the other six sevenths of the ids."""
+    return language_model.score_texts(read(spark, folder, "documents"), held_fold(F.col("doc_id"), 7) == 2)
