@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.llm import decontamination, language, language_model, mixing, near_duplicates, secrets, sharding, toxicity
+from tracklens.llm import decontamination, language, language_model, lines, mixing, near_duplicates, neighbours, secrets, sharding, toxicity
 from tracklens.llm.common import held_fold, read
 
 # A document counts as toxic from this score on.
@@ -78,3 +78,13 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     """How well every document is predicted by models of the other six sevenths of the ids."""
     return language_model.score_texts(read(spark, folder, "documents"), held_fold(F.col("doc_id"), 7) == 2)
+
+
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that earlier ones repeat, at most one edit apart."""
+    return lines.drop_repeated_lines(read(spark, folder, "documents"), edits=1, shortest=20)
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth id, by inner product."""
+    return neighbours.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
