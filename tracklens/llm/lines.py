@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from tracklens.llm.common import store
 
+# Up to this many 16-byte digests are sent to every task; beyond it lines and digests meet in a shuffle.
+BROADCAST_IDS = 2_000_000
+
 
 def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
     """Start and size of the edits + 1 segments of a line of this length."""
@@ -85,12 +88,17 @@ def _lines(documents: DataFrame) -> DataFrame:
 def similar_lines(documents: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
     """Pairs of different lines within ``edits`` of each other, by their digests a and b."""
     index = lines.select(F.col("line").alias("a"), F.explode("own").alias("key"))
-    probes = lines.select(F.col("line").alias("b"), F.explode("probes").alias("key")).where("key is not null")
+    probes = lines.select(F.col("line").alias("b"), F.posexplode("probes").alias("probe", "key")).where("key is not null")
+    # Lines of one length find each other; the first probes are for those, and one direction will do.
+    level = sum(2 * min(i, edits - i) + 1 for i in range(edits + 1))
     pairs = store(
-        index.join(probes, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
+        index.join(probes, "key").where((F.col("a") < F.col("b")) | ((F.col("probe") >= level) & (F.col("a") != F.col("b")))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
         "line-pairs",
     )
     wanted = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
+    wanted = store(wanted, "wanted-lines")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     found = _lines(documents).select(F.unhex(F.md5(F.col("line").cast("binary"))).alias("id"), "line").join(wanted, "id")
     texts = store(found.groupBy("id").agg(F.min("line").alias("line")), "line-texts")
     letters = lambda side: texts.select(F.col("id").alias(side), F.split("line", "").alias(f"{side}_letters"))
