@@ -24,8 +24,13 @@ FIELD_TEXT = r'(?:"(?:[^"]++|"")*+"[^,\n]*+|[^,\n]*+)'
 # A record: fields separated by commas, up to the line end.
 RECORD = r"(" + FIELD_TEXT + r"(?:," + FIELD_TEXT + r")*+)\n"
 
-# A field within one record, after the start or a comma.
-FIELD = r'(?:^|,)("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+# A field of a record that has a comma put before it, so that an empty first
+# field is found like any other.
+FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+
+# A quoted field: the text inside the quotes, and what follows them. The
+# possessive form needs no stack, however long the text is.
+QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 
 def text_lines(body: Column) -> Column:
@@ -48,7 +53,7 @@ def csv_records(body: Column) -> Column:
 
 def csv_fields(record: Column) -> Column:
     """The fields of one CSV record as an array of unquoted text."""
-    raw = F.regexp_extract_all(record, F.lit(FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1)
     return F.transform(raw, unquote)
 
 
@@ -58,11 +63,8 @@ def unquote(f: Column) -> Column:
     A quoted field loses its enclosing quotes and doubled quotes become one;
     text after the closing quote is kept, as common CSV readers do.
     """
-    quoted = F.regexp_extract(f, r'(?s)^"((?:[^"]|"")*)"', 1)
-    tail = F.regexp_extract(f, r'(?s)^"(?:[^"]|"")*"(.*)$', 1)
-    is_quoted = f.rlike(r'(?s)^"(?:[^"]|"")*"')
-    inner = F.concat(F.regexp_replace(quoted, '""', '"'), tail)
-    return F.when(f == "", F.lit(None).cast("string")).when(is_quoted, inner).otherwise(f)
+    inner = F.concat(F.regexp_replace(F.regexp_extract(f, QUOTED, 1), '""', '"'), F.regexp_extract(f, QUOTED, 2))
+    return F.when(f == "", F.lit(None).cast("string")).when(f.rlike(QUOTED), inner).otherwise(f)
 
 
 def field_by_name(header: Column, fields: Column, name: str) -> Column:

@@ -137,15 +137,14 @@ def observation_typed(objects: DataFrame, quarantine: bool = False) -> DataFrame
     with ``quarantine`` the result is instead those files, one row each, with
     their header.
     """
-    recs = records(csv_objects(objects.where(F.col("bucket") == FEATURE_BUCKET)))
-    good_header = F.array_join(F.col("header"), ",") == F.lit(OBSERVATION_HEADER)
+    files = csv_objects(objects.where(F.col("bucket") == FEATURE_BUCKET))
+    # One test on the raw first line decides, so no file is both read and set aside.
+    exact = F.coalesce(F.regexp_extract("body", r"\A([^\r\n]*+)", 1) == OBSERVATION_HEADER, F.lit(False))
     if quarantine:
-        files = csv_objects(objects.where(F.col("bucket") == FEATURE_BUCKET)).select(
-            "object_key", F.get(csv_records(F.col("body")), 0).alias("header")
-        )
-        return files.where(F.col("header").isNull() | (F.col("header") != OBSERVATION_HEADER)).withColumn(
-            "reason", F.lit("header_mismatch")
+        return files.where(~exact).select(
+            "object_key", F.get(csv_records(F.col("body")), 0).alias("header"), F.lit("header_mismatch").alias("reason")
         )
+    recs = records(files.where(exact))
 
     def value(name: str):
         text = field_by_name(F.col("header"), F.col("fields"), name)
@@ -157,7 +156,7 @@ def observation_typed(objects: DataFrame, quarantine: bool = False) -> DataFrame
             return parse_int(text)
         return parse_double(text)
 
-    return recs.where(good_header).select(
+    return recs.select(
         "object_key", "record_no", *[value(f).alias(f) for f in OBSERVATION_FIELDS]
     )
 
