@@ -68,7 +68,9 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
             fewer = seen[f"e{e - 1}"]
             row = seen[f"e{e}"].bitwiseAND(equal).bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1))
             rows.append(row.bitwiseOR(F.shiftleft(rows[-1], 1)).bitwiseAND(F.lit(every)))
-        return F.struct(*[row.alias(f"e{e}") for e, row in enumerate(rows)])
+        # Once no diagonal is left, the lines are too far apart whatever follows.
+        moved = F.struct(*[row.alias(f"e{e}") for e, row in enumerate(rows)])
+        return F.when(seen[f"e{edits}"] == 0, seen).otherwise(moved)
 
     steps = F.when(F.size(b) > 0, F.sequence(F.lit(0), F.size(b) - 1)).otherwise(F.array().cast("array<int>"))
     final = F.aggregate(steps, start, step, lambda seen: seen[f"e{edits}"])
@@ -102,7 +104,9 @@ def similar_lines(documents: DataFrame, lines: DataFrame, edits: int) -> DataFra
     found = _lines(documents).select(F.unhex(F.md5(F.col("line").cast("binary"))).alias("id"), "line").join(wanted, "id")
     texts = store(found.groupBy("id").agg(F.min("line").alias("line")), "line-texts")
     letters = lambda side: texts.select(F.col("id").alias(side), F.split("line", "").alias(f"{side}_letters"))
-    joined = pairs.join(letters("a"), "a").join(letters("b"), "b")
+    # Pairs are small to store and long to compare, so they are dealt out by number and not by size.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = pairs.repartition(tasks, "a", "b").join(letters("a"), "a").join(letters("b"), "b")
     return joined.where(within_edits(F.col("a_letters"), F.col("b_letters"), edits)).select("a", "b")
 
 
