@@ -11,6 +11,8 @@ from tracklens.llm.common import store
 
 # Up to this many 16-byte digests are sent to every task; beyond it lines and digests meet in a shuffle.
 BROADCAST_IDS = 2_000_000
+# Letters compared from either end before two whole lines are.
+END_LETTERS = 12
 
 
 def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
@@ -23,32 +25,36 @@ def _key(length: Column, segment: int, text: Column) -> Column:
     return F.xxhash64(length, F.lit(segment), text)
 
 
-def index_keys(line: Column, edits: int) -> Column:
+def index_keys(line: Column, length: Column, edits: int) -> Column:
     """One key for each of the line's own segments."""
-    length = F.length(line)
     return F.array(
         *[_key(length, i, F.substring(line, start + 1, size)) for i, (start, size) in enumerate(_segments(length, edits))]
     )
 
 
-def probe_keys(line: Column, edits: int) -> Column:
+def probe_keys(line: Column, length: Column, edits: int) -> Column:
     """Keys of the substrings that a line within ``edits``, equal or shorter, must have as a segment.
 
     With so few edits, one of edits + 1 segments is whole, and it lies near its
     old place: segment i has at most i edits before it, and edits - i behind it.
     """
-    length, keys = F.length(line), []
+    keys = []
     for shorter in range(edits + 1):
         target = length - shorter
         for i, (start, size) in enumerate(_segments(target, edits)):
             for shift in range(max(-i, shorter - (edits - i)), min(i, shorter + (edits - i)) + 1):
-                inside = (start + shift >= 0) & (start + shift + size <= length)
-                keys.append(F.when(inside, _key(target, i, F.substring(line, start + shift + 1, size))))
+                key = _key(target, i, F.substring(line, start + shift + 1, size))
+                # Only a shift beyond the spare letters can leave the line.
+                if shift < 0:
+                    key = F.when(start + shift >= 0, key)
+                if shift > shorter:
+                    key = F.when(start + shift + size <= length, key)
+                keys.append(key)
     return F.array(*keys)
 
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two lines, given as arrays of characters, are at most ``edits`` insertions, deletions or replacements apart.
+def _diagonals(a: Column, b: Column, letters: Column, edits: int, backwards: bool = False) -> Column:
+    """The diagonals still open after this many letters of ``b``, one bit each; none means too many edits.
 
     Only the diagonals within ``edits`` of the main one matter; each is one bit
     of a number, and there is one number for every count of edits so far.
@@ -57,11 +63,13 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     every = (1 << width) - 1
     start = F.struct(*[F.lit(sum(1 << (edits + d) for d in range(e + 1))).alias(f"e{e}") for e in range(edits + 1)])
 
+    at = lambda line, place: F.get(line, F.size(line) - 1 - place if backwards else place)
+
     def step(seen: Column, place: Column) -> Column:
-        letter = F.get(b, place)
+        letter = at(b, place)
         equal = reduce(
             lambda x, y: x.bitwiseOR(y),
-            [F.when(F.get(a, place + d - edits) == letter, 1 << d).otherwise(0) for d in range(width)],
+            [F.when(at(a, place + d - edits) == letter, 1 << d).otherwise(0) for d in range(width)],
         )
         rows = [seen["e0"].bitwiseAND(equal)]
         for e in range(1, edits + 1):
@@ -72,10 +80,21 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
         moved = F.struct(*[row.alias(f"e{e}") for e, row in enumerate(rows)])
         return F.when(seen[f"e{edits}"] == 0, seen).otherwise(moved)
 
-    steps = F.when(F.size(b) > 0, F.sequence(F.lit(0), F.size(b) - 1)).otherwise(F.array().cast("array<int>"))
-    final = F.aggregate(steps, start, step, lambda seen: seen[f"e{edits}"])
+    steps = F.when(letters > 0, F.sequence(F.lit(0), letters - 1)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(steps, start, step, lambda seen: seen[f"e{edits}"])
+
+
+def within_edits(a: Column, b: Column, edits: int) -> Column:
+    """Whether two lines, given as arrays of characters, are at most ``edits`` insertions, deletions or replacements apart.
+
+    Lines that share a segment mostly differ early on either side of it, so a
+    few letters from both ends settle most pairs before the whole is walked.
+    """
+    few = F.least(F.size(b), F.lit(END_LETTERS))
+    apart = (_diagonals(a, b, few, edits) == 0) | (_diagonals(a, b, few, edits, backwards=True) == 0)
     end = F.size(a) - F.size(b) + edits
-    return F.when((end < 0) | (end >= width), False).otherwise(F.getbit(final, end) == 1)
+    near = F.getbit(_diagonals(a, b, F.size(b), edits), end) == 1
+    return F.when((end < 0) | (end > 2 * edits) | apart, False).otherwise(near)
 
 
 def _document_key(documents: DataFrame) -> DataFrame:
@@ -119,14 +138,15 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 1, shortest: int = 20
     that is left, and n_lines and n_dropped. A null text stays null and has no
     lines. Documents equal in id and text count as one and keep the same lines.
     """
-    long_enough = F.length("line") >= shortest
+    long_enough = F.col("length") >= shortest
     occurrences = store(
-        _lines(documents).select(
+        # The keys name the length dozens of times; as a column it is counted once.
+        _lines(documents).withColumn("length", F.length("line")).select(
             "doc",
             "no",
             F.unhex(F.md5(F.col("line").cast("binary"))).alias("line"),
-            F.when(long_enough, index_keys(F.col("line"), edits)).alias("own"),
-            F.when(long_enough, probe_keys(F.col("line"), edits)).alias("probes"),
+            F.when(long_enough, index_keys(F.col("line"), F.col("length"), edits)).alias("own"),
+            F.when(long_enough, probe_keys(F.col("line"), F.col("length"), edits)).alias("probes"),
         ),
         "line-places",
     )
