@@ -309,3 +309,21 @@ def test_a_body_that_is_not_a_json_array_is_unparsable(spark):
     assert [r.uri for r in cat.feature_catalog(responses).collect()] == ["track:b"]
     bad = sorted((r.request_id, r.reason) for r in cat.quarantined_lookups(responses).collect())
     assert bad == [(0, "bad_body"), (1, "bad_body")]
+
+
+def test_good_records_stay_beside_odd_elements(spark):
+    from tracklens.operators import lookups
+
+    # A made-up lookup with a number, a text and a null among its records.
+    day = D(2024, 7, 13)
+    bodies = [json.dumps([record("track:a"), 5, None, "x"]), json.dumps([record("track:b")]).replace("120.0", '"NaN"')]
+    rows = [
+        {"request_id": i, "playlist_uri": "pl:night", "snapshot_date": day, "batch_no": 0, "requested_at": TS(2024, 7, 13, 8), "body": b}
+        for i, b in enumerate(bodies)
+    ]
+    responses = responses_df(spark, rows)
+    assert sorted(r.uri for r in cat.feature_catalog(responses).collect()) == ["track:a", "track:b"]
+    bad = sorted((r.request_id, r.idx, r.reason) for r in cat.quarantined_lookups(responses).collect())
+    assert bad == [(0, 1, "no_uri"), (0, 2, "null_record"), (0, 3, "no_uri")]
+    got = sorted((r.request_id, r.records, r.null_records, r.bad_records, r.valid) for r in lookups.validate_lookups(responses).collect())
+    assert got == [(0, 4, 1, 2, False), (1, 1, 0, 1, False)]

@@ -155,6 +155,21 @@ def test_lower_median_is_exact_on_large_groups_with_ties(spark):
     assert overall.median == np.sort(values)[math.ceil(len(values) / 2) - 1] and overall.n == len(values)
 
 
+def test_lower_median_of_mostly_tied_values(spark):
+    df = spark.range(20_000).select(F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(7).cast("double").alias("v"))
+    found = feat.lower_median(df, [], "v", accuracy=1000).collect()[0]
+    assert (found.median, found.n) == (7.0, 20_000)
+    assert feat.lower_median(df.limit(0), [], "v").collect() == [(None, None)]
+
+
+def test_long_rows_do_not_move_before_they_are_counted(spark):
+    obs = core.enrich_snapshot(spark, data_dir("sf0.001"))
+    for job in (feat.drift, feat.outliers):
+        plan = job(obs)._jdf.queryExecution().optimizedPlan().toString()
+        expanded = [line for line in plan.splitlines() if "Join" in line and "feature" in line and "value" in line]
+        assert not expanded
+
+
 def test_asof_matches_brute_force(spark):
     root = data_dir("sf0.01")
     got = features.asof_enrichment(spark, root).toPandas()

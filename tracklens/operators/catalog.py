@@ -29,9 +29,18 @@ def record_array(body: Column) -> Column:
     """A lookup body as an array of text-field records, or null unless it is a JSON array.
 
     ``from_json`` would wrap a lone JSON object into a one-element array, so
-    the body must open with '[' to count as a response.
+    the body must open with '[' to count as a response. It also gives up on a
+    whole array for one element that is no object; such bodies are read again
+    element by element, and the odd element becomes a record without fields.
     """
-    return F.when(body.rlike(r"^\s*\["), F.from_json(body, T.ArrayType(RECORD_TEXT)))
+    no_fields = F.from_json(F.lit("{}"), RECORD_TEXT)
+    one_by_one = F.transform(
+        F.from_json(body, T.ArrayType(T.StringType())),
+        lambda element: F.when(element.startswith("{"), F.from_json(element, RECORD_TEXT)).when(
+            element.isNotNull(), no_fields
+        ),
+    )
+    return F.when(body.rlike(r"^\s*\["), F.coalesce(F.from_json(body, T.ArrayType(RECORD_TEXT)), one_by_one))
 
 
 def parsed_records(responses: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ RECORD_ORDER = ["requested_at", "request_id", "idx"]
 
 
 def _not_number(text: Column) -> Column:
-    return text.isNull() | F.trim(text).try_cast("double").isNull()
+    # JSON has no NaN and no infinity, though a cast would accept both.
+    return text.isNull() | ~text.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
 
 
 def validate_lookups(responses: DataFrame) -> DataFrame:

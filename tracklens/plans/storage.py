@@ -156,36 +156,25 @@ def stream_enrich_archived_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def current_feature_catalog_upsert(spark: SparkSession, root: str, chunks: int = 4) -> DataFrame:
+def current_feature_catalog_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Maintain a current-feature table keyed by track, merging lookups day by day.
 
-    Lookup days are merged in day order, in ``chunks`` consecutive groups of
-    days, each merge reading the previous version of the table and writing
-    a new one; the last group is then merged a second time, which changes
-    nothing. Because a merge keeps the newest record per track, the result
-    equals a single merge of everything.
+    Each merge takes one day's lookups, reads the previous version of the
+    table and writes a new one. Because a merge keeps the newest record per
+    track, merging a day again changes nothing, and the result equals a single
+    merge of everything.
     """
     base = unique_subdir(spark, "current-features")
-    responses = Tables(spark, root).feature_responses
-    days = sorted(r[0] for r in responses.select(F.to_date("requested_at").alias("d")).distinct().collect())
-    size = max(1, -(-len(days) // chunks))
-    groups = [days[i : i + size] for i in range(0, len(days), size)]
-    if groups:
-        groups.append(groups[-1])
     cols = ["uri", "requested_at", "request_id", "idx", *FEATURES]
-    version = None
-    for n, group in enumerate(groups):
-        # A range on requested_at reaches the Parquet scan, so each merge
-        # parses only the lookups of its own days.
-        start = F.lit(group[0]).cast("timestamp_ntz")
-        end = F.date_add(F.lit(group[-1]), 1).cast("timestamp_ntz")
-        day_lookups = responses.where((F.col("requested_at") >= start) & (F.col("requested_at") < end))
-        updates = valid_records(day_lookups).select(*cols)
-        current = spark.read.parquet(version) if version else updates.limit(0)
-        merged = lookups.merge_current(current, updates)
-        version = f"{base}/v={n}"
-        merged.write.mode("overwrite").parquet(version)
-    if version is None:
-        empty = valid_records(responses).limit(0)
-        return empty.select("uri", F.col("requested_at").alias("last_lookup"), *FEATURES)
-    return spark.read.parquet(version).select("uri", F.col("requested_at").alias("last_lookup"), *FEATURES)
+    # Bodies are parsed once, and each merge then reads the folder of its own day.
+    parsed = valid_records(Tables(spark, root).feature_responses).select(*cols, "lookup_date")
+    sink.write_partitions(parsed, f"{base}/records", ["lookup_date"])
+    records = spark.read.schema(parsed.schema).parquet(f"{base}/records")
+    days = [r[0] for r in records.select("lookup_date").distinct().orderBy("lookup_date").collect()]
+    current = records.select(*cols).limit(0)
+    for day in days:
+        merged = lookups.merge_current(current, records.where(F.col("lookup_date").eqNullSafe(F.lit(day))).select(*cols))
+        version = f"{base}/through={day}"
+        merged.write.parquet(version)
+        current = spark.read.schema(merged.schema).parquet(version)
+    return current.select("uri", F.col("requested_at").alias("last_lookup"), *FEATURES)
