@@ -90,7 +90,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, length: int = 13)
         chosen = windows.where(kind)
         blocks = -(-chosen.count() // WINDOWS_PER_SET)
         for block in range(blocks):
-            part = chosen.where(F.pmod(F.xxhash64(F.lit(block), "window"), F.lit(blocks)) == block) if blocks > 1 else chosen
+            part = chosen.where(F.pmod(F.xxhash64("window"), F.lit(blocks)) == block) if blocks > 1 else chosen
             passes.append(_hits(texts, part, offsets))
     if not passes:
         passes = [
