@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.llm import decontamination, language, language_model, lines, mixing, near_duplicates, neighbours, secrets, sharding, toxicity
+from tracklens.llm import decontamination, language, language_model, lines, mixing, near_duplicates, neighbours, packing, ranked_search, resampling, secrets, sharding, toxicity
 from tracklens.llm.common import held_fold, read
 
 # A document counts as toxic from this score on.
@@ -88,3 +90,19 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth id, by inner product."""
     return neighbours.nearest(read(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
+
+
+def resample_towards_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words and word pairs look like the benchmark's."""
+    return resampling.resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), percent=25)
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), count=10)
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces and their places in sequences of 4,096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read(spark, folder, "documents"), tokenizer, capacity=4096)
