@@ -208,3 +208,56 @@ def test_compaction_keeps_the_landed_rows(spark, scratch):
     dates = [r[0] for r in pages.select("snapshot_date").distinct().collect()]
     store.refresh_snapshots(registry, dates)
     same(spark.read.parquet(store.snapshots).select(*SNAPSHOT_COLUMNS), core.snapshot_playlist(spark, root))
+
+
+def page(fetch_id, uri, day, hour, tracks):
+    """A made-up page of one playlist; its tracks are named by single letters."""
+    import datetime as dt
+
+    items = [
+        {"added_at": "2024-01-01T00:00:00Z", "track": {"uri": f"mus:track:{t}", "name": t, "popularity": 5, "artists": [], "album": {"artists": [{"name": "x"}]}}}
+        for t in tracks
+    ]
+    day = dt.date.fromisoformat(day)
+    return (fetch_id, uri, day, 0, 50, len(items), dt.datetime(day.year, day.month, day.day, hour), f"{fetch_id}.json", items)
+
+
+def test_emptied_dates_and_late_registrations_reach_all_tables(spark, scratch):
+    import json
+
+    from tracklens.plans.storage import weekly_refresh
+    from tracklens.schemas import FEATURES, TABLES
+
+    root = os.path.join(scratch, "landed")
+
+    def land(name, rows):
+        # A new file each time, as a file stream takes every file once.
+        spark.createDataFrame(rows, TABLES[name]).write.mode("append").parquet(f"{root}/{name}.parquet")
+
+    registry = [("one", "p:1", None, None, None)]
+    record = lambda t: {"uri": f"mus:track:{t}", **{f: 1 for f in FEATURES}}
+    at = page(0, "", "2024-05-04", 9, "")[6]
+    lookup = lambda i, uri, day: (i, uri, page(0, "", day, 9, "")[2], 0, at, json.dumps([record("a"), record("b")]))
+    land("playlist_registry", registry)
+    land("playlist_pages", [page(1, "p:1", "2024-05-04", 1, "ab"), page(2, "p:1", "2024-05-11", 1, "a"), page(3, "p:2", "2024-05-18", 1, "b")])
+    land("feature_responses", [lookup(1, "p:1", "2024-05-04"), lookup(2, "p:1", "2024-05-11"), lookup(3, "p:2", "2024-05-18")])
+    base = os.path.join(scratch, "deploy")
+
+    def check():
+        store = TrackingStore(spark, base)
+        got = weekly_refresh(spark, root, base=base)
+        same(got, core.feature_profile(spark, root))
+        same(store.read(store.snapshots).select(*SNAPSHOT_COLUMNS), core.snapshot_playlist(spark, root))
+        same(store.read(store.observations).select(*OBSERVATION_COLUMNS), core.enrich_snapshot(spark, root))
+        unmatched = core.unmatched_snapshot_entries(spark, root)
+        same(store.unmatched_entries().select(*unmatched.columns), unmatched)
+        assert read_reports(spark, store.reports).count() == got.count()
+        return {row.date.isoformat() for row in got.select("date").distinct().collect()}
+
+    assert check() == {"2024-05-04", "2024-05-11"}
+    # The first date is fetched again as empty, and the second playlist is registered after its page landed.
+    land("playlist_pages", [page(4, "p:1", "2024-05-04", 5, "")])
+    land("playlist_registry", [("two", "p:2", None, None, None)])
+    assert check() == {"2024-05-11", "2024-05-18"}
+    land("playlist_pages", [page(5, "p:1", "2024-05-04", 7, "b")])
+    assert check() == {"2024-05-04", "2024-05-11", "2024-05-18"}

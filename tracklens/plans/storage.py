@@ -27,7 +27,7 @@ def table_glob(root: str, name: str) -> str:
 
 
 def _read_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+    return sink.read_if_present(spark, path).select(*columns)
 
 
 def write_playlist_snapshot(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:

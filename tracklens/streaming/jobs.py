@@ -43,16 +43,18 @@ def ingest_pages(
     """Land page files and refresh the snapshot table for the dates they touch.
 
     With ``enrich`` the observations and statistics of those dates are
-    refreshed as well, so a late page updates everything downstream.
+    refreshed as well, so a late page updates everything downstream. Dates of
+    playlists whose registry entry has changed are derived again first.
     """
     spark = store.spark
+    store.follow_registry(registry, enrich)
     pages = file_stream(spark, source, PLAYLIST_PAGES, max_files)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         dates = touched_dates(batch)
         if not dates:
             return
-        store.land(batch, store.pages)
+        store.land(batch, store.pages, dates)
         store.refresh_snapshots(registry, dates)
         if enrich:
             store.refresh_observations(store.snapshot_rows(registry, dates), dates)
@@ -87,7 +89,7 @@ def enrich_lookups(
         dates = touched_dates(batch)
         if not dates:
             return
-        store.land(batch, store.lookups)
+        store.land(batch, store.lookups, dates)
         store.refresh_catalog(dates)
         rows = snapshot_rows if snapshot_rows is not None else store.snapshot_rows(registry, dates)
         store.refresh_observations(rows, dates)

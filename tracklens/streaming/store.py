@@ -10,11 +10,11 @@ replayed after a failure, or a run started again, reaches the same state.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import defaultdict
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from tracklens.functions.planning import use_checkpoint_dir
 from tracklens.operators import catalog as cat
@@ -23,17 +23,7 @@ from tracklens.operators import lookups as lookups_ops
 from tracklens.operators import snapshot as snap
 from tracklens.operators import stats
 from tracklens.schemas import FEATURE_RESPONSES, OBSERVATION_COLUMNS, PLAYLIST_PAGES, SNAPSHOT_COLUMNS
-from tracklens.sinks.tables import publish_reports, write_partitions
-
-
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+from tracklens.sinks.tables import publish_reports, read_if_present, replace_partitions, write_partitions
 
 
 @dataclass
@@ -42,6 +32,8 @@ class TrackingStore:
 
     spark: SparkSession
     base: str
+    # Partitions that this object has appended to, by folder; ``compact`` looks at no others.
+    appended: defaultdict[str, set] = field(default_factory=lambda: defaultdict(set), repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.base.rstrip('/')}/{name}"
@@ -92,6 +84,11 @@ class TrackingStore:
         """Every snapshot entry with its enrichment reason (null if matched)."""
         return self.path("quarantine/entry_status")
 
+    @property
+    def registry(self) -> str:
+        """The registry that the snapshot table was last derived with."""
+        return self.path("landed/registry")
+
     @property
     def reports(self) -> str:
         return self.path("reports")
@@ -104,12 +101,13 @@ class TrackingStore:
 
     # Raw stores ---------------------------------------------------------
 
-    def land(self, batch: DataFrame, path: str) -> None:
+    def land(self, batch: DataFrame, path: str, dates: list) -> None:
         """Append landed rows, partitioned by snapshot date.
 
         A replayed batch appends copies of rows already there; every reader
         collapses copies by their id, so replays change nothing.
         """
+        self.appended[path].update(dates)
         batch.write.mode("append").partitionBy("snapshot_date").parquet(path)
 
     def landed(self, path: str, schema, dates: list) -> DataFrame | None:
@@ -122,12 +120,12 @@ class TrackingStore:
     def compact(self, max_files: int = 4) -> list:
         """Rewrite crowded date partitions of the landed stores as few files.
 
-        Micro-batches append small files; a partition (a snapshot date, or a
-        URI bucket of the parsed records) holding more than ``max_files``
-        files is rewritten with its copies collapsed by id. The
-        rows are first checkpointed to the shared checkpoint folder, which
-        cuts their lineage from the files being replaced. Returns the dates
-        rewritten per store.
+        Micro-batches append small files; of the partitions (a snapshot date,
+        or a URI bucket of the parsed records) appended to since the last call,
+        those holding more than ``max_files`` files are rewritten with their
+        copies collapsed by id. The rows are first checkpointed to the shared
+        checkpoint folder, which cuts their lineage from the files being
+        replaced. Returns the partitions rewritten per store.
         """
         done = []
         stores = (
@@ -136,33 +134,51 @@ class TrackingStore:
             (self.records, "uri_bucket", ["request_id", "idx"]),
         )
         for path, part_col, key in stores:
-            stored = self.read(path)
-            if stored is None:
+            values = self.appended.pop(path, None)
+            if not values:
                 continue
-            counts: dict[str, int] = {}
-            for name in stored.inputFiles():
-                part = [p for p in name.split("/") if p.startswith(part_col + "=")]
-                if part:
-                    counts[part[0]] = counts.get(part[0], 0) + 1
-            crowded = sorted(p.split("=", 1)[1] for p, n in counts.items() if n > max_files)
+            stored = self.read(path).where(F.col(part_col).isin(list(values)))
+            files = stored.select(part_col, F.input_file_name().alias("file")).distinct().groupBy(part_col).count()
+            crowded = [row[0] for row in files.where(F.col("count") > max_files).collect()]
             if not crowded:
                 continue
             use_checkpoint_dir(self.spark)
-            values = F.col(part_col).cast("string").isin(crowded)
-            rows = stored.where(values).dropDuplicates(key).checkpoint()
+            rows = stored.where(F.col(part_col).isin(crowded)).dropDuplicates(key).checkpoint()
             write_partitions(rows, path, [part_col])
             done.append((path, crowded))
         return done
 
     # Derived tables -----------------------------------------------------
 
+    def replace_dates(self, df: DataFrame, path: str, column: str, dates: list) -> None:
+        """Replace the given dates of a table; a date without rows ends up empty."""
+        touched = self.spark.createDataFrame([(date,) for date in dates], f"{column} date")
+        replace_partitions(df, path, column, touched)
+
+    def follow_registry(self, registry: DataFrame, enrich: bool) -> None:
+        """Derive again the dates of playlists registered, renamed or removed since the last run.
+
+        Their pages may have landed long ago. The registry is stored last, so a
+        run that stops before that does the same again.
+        """
+        names = registry.select("playlist", "playlist_uri").distinct()
+        before, pages = self.read(self.registry), self.read(self.pages)
+        if pages is not None:
+            changed = names if before is None else names.exceptAll(before).union(before.exceptAll(names))
+            dates = touched_dates(pages.join(changed.select("playlist_uri").distinct(), "playlist_uri", "left_semi"))
+            if dates:
+                self.refresh_snapshots(registry, dates)
+                if enrich:
+                    self.refresh_observations(self.snapshot_rows(registry, dates), dates)
+                    self.refresh_statistics(dates)
+        names.write.mode("overwrite").parquet(self.registry)
+
     def refresh_snapshots(self, registry: DataFrame, dates: list) -> None:
         """Rewrite the snapshot table and the item status for ``dates``.
 
         The status table holds every item of the kept pages (reason null when
-        good) plus one row per page of an unregistered playlist, so each
-        touched date always has rows and its partition is replaced whole,
-        even when a re-fetch has cleared all its bad items.
+        good) plus one row per page of an unregistered playlist. A date whose
+        pages were fetched again as empty loses its rows.
         """
         pages = self.landed(self.pages, PLAYLIST_PAGES, dates)
         if pages is None:
@@ -170,7 +186,7 @@ class TrackingStore:
         labelled = snap.label_pages(pages, registry)
         entries = snap.snapshot_entries(pages, registry, labelled)
         rows = entries.where(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS)
-        write_partitions(rows, self.snapshots, ["snapshot_date"])
+        self.replace_dates(rows, self.snapshots, "snapshot_date", dates)
         orphans = labelled.where(F.col("playlist").isNull()).select(
             "playlist_uri",
             "snapshot_date",
@@ -178,7 +194,7 @@ class TrackingStore:
             F.lit("unregistered_playlist").alias("reason"),
         )
         status = entries.select("playlist_uri", "snapshot_date", "pos", "reason").unionByName(orphans)
-        write_partitions(status, self.item_status, ["snapshot_date"])
+        self.replace_dates(status, self.item_status, "snapshot_date", dates)
 
     def quarantined_items(self) -> DataFrame | None:
         status = self.read(self.item_status)
@@ -197,8 +213,8 @@ class TrackingStore:
         lookups = self.landed(self.lookups, FEATURE_RESPONSES, dates)
         if lookups is None:
             return
-        write_partitions(cat.feature_catalog(lookups), self.catalog, ["snapshot_date"])
-        write_partitions(cat.quarantined_lookups(lookups), self.quarantine_lookups, ["snapshot_date"])
+        self.replace_dates(cat.feature_catalog(lookups), self.catalog, "snapshot_date", dates)
+        self.replace_dates(cat.quarantined_lookups(lookups), self.quarantine_lookups, "snapshot_date", dates)
 
     def refresh_observations(self, rows: DataFrame | None, dates: list) -> None:
         """Rewrite observations and the entry status for ``dates``.
@@ -218,12 +234,12 @@ class TrackingStore:
         else:
             catalog = catalog.where(F.col("snapshot_date").isin(dates))
             obs = enr.enrich(rows, catalog).select(*OBSERVATION_COLUMNS)
-            write_partitions(obs, self.observations, ["date"])
+            self.replace_dates(obs, self.observations, "date", dates)
             matched = catalog.select(*enr.JOIN_KEY).withColumn("matched", F.lit(True))
             status = rows.join(matched, enr.JOIN_KEY, "left").select(
                 *rows.columns, F.when(F.col("matched").isNull(), F.lit("no_features")).alias("reason")
             )
-        write_partitions(status, self.entry_status, ["snapshot_date"])
+        self.replace_dates(status, self.entry_status, "snapshot_date", dates)
 
     def unmatched_entries(self) -> DataFrame | None:
         status = self.read(self.entry_status)
@@ -244,6 +260,7 @@ class TrackingStore:
         records.write.mode("append").partitionBy("uri_bucket").parquet(self.records)
         stored = self.read(self.records)
         buckets = [r[0] for r in records.select("uri_bucket").distinct().collect()]
+        self.appended[self.records].update(buckets)
         if stored is None or not buckets:
             return
         touched = stored.where(F.col("uri_bucket").isin(buckets))
@@ -255,7 +272,7 @@ class TrackingStore:
         obs = self.read(self.observations)
         if obs is None:
             return
-        write_partitions(stats.profile(obs.where(F.col("date").isin(dates)), ["date"]), self.statistics, ["date"])
+        self.replace_dates(stats.profile(obs.where(F.col("date").isin(dates)), ["date"]), self.statistics, "date", dates)
 
     def republish(self) -> None:
         stats_table = self.read(self.statistics)
