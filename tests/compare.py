@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["playlist_pages", "playlist_registry", "feature_responses", "stored_objects", "object_events"]
@@ -25,6 +26,8 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, (int, float)) or hasattr(v, "dtype"):
         f = float(v)
         return None if math.isnan(f) else round(f, 6)

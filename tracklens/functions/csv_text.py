@@ -5,7 +5,7 @@ string value. These expressions cut it up inside that row with Java regular
 expressions and array functions: no shuffle, no Python, and nothing is
 ordered across rows. Position comes from ``posexplode`` over the array.
 
-The CSV dialect is the common one: comma separator, double-quote quoting,
+The CSV dialect is the common one: comma separator (or another), double-quote quoting,
 doubled quotes inside quotes, LF or CRLF line ends, line breaks allowed
 inside quoted fields.
 """
@@ -15,18 +15,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: a quoted section (which may span lines, with doubled quotes
-# inside) plus any text up to the next comma, or plain text. A quote only
-# opens a quoted section at the start of a field, as in common CSV readers.
-# Possessive quantifiers keep matching linear.
-FIELD_TEXT = r'(?:"(?:[^"]++|"")*+"[^,\n]*+|[^,\n]*+)'
 
-# A record: fields separated by commas, up to the line end.
-RECORD = r"(" + FIELD_TEXT + r"(?:," + FIELD_TEXT + r")*+)\n"
+def field_text(separator: str = ",") -> str:
+    """Pattern of one field.
+
+    A field is a quoted section (which may span lines, with doubled quotes
+    inside) plus any text up to the next separator, or plain text. A quote only
+    opens a quoted section at the start of a field, as in common CSV readers.
+    Possessive quantifiers keep matching linear.
+    """
+    plain = rf"[^{in_class(separator)}\n]*+"
+    return rf'(?:"(?:[^"]++|"")*+"{plain}|{plain})'
+
+
+def in_class(separator: str) -> str:
+    """A one-letter separator as it stands in a character class."""
+    if len(separator) != 1 or separator in '"\r\n':
+        raise ValueError(f"not a field separator: {separator!r}")
+    return f"\\x{{{ord(separator):x}}}"
 
-# A field of a record that has a comma put before it, so that an empty first
-# field is found like any other.
-FIELD = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 # A quoted field: the text inside the quotes, and what follows them. The
 # possessive form needs no stack, however long the text is.
@@ -43,17 +50,25 @@ def text_lines(body: Column) -> Column:
     return F.when(body == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\r?\n", -1))
 
 
-def csv_records(body: Column) -> Column:
+def csv_records(body: Column, separator: str = ",") -> Column:
     """The non-empty CSV records of a text, header first, as raw record text."""
+    one = field_text(separator)
+    record = rf"({one}(?:[{in_class(separator)}]{one})*+)\n"
     terminated = F.when(body.endswith("\n"), body).otherwise(F.concat(body, F.lit("\n")))
-    records = F.regexp_extract_all(terminated, F.lit(RECORD), 1)
+    records = F.regexp_extract_all(terminated, F.lit(record), 1)
     stripped = F.transform(records, lambda r: F.regexp_replace(r, r"\r\z", ""))
     return F.filter(stripped, lambda r: r != "")
 
 
-def csv_fields(record: Column) -> Column:
-    """The fields of one CSV record as an array of unquoted text."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1)
+def csv_fields(record: Column, separator: str = ",") -> Column:
+    """The fields of one CSV record as an array of unquoted text.
+
+    A separator is put before the record, so that an empty first field is found
+    like any other.
+    """
+    mark = in_class(separator)
+    one = rf'[{mark}]("(?:[^"]++|"")*+"[^{mark}]*+|[^{mark}]*+)'
+    raw = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(one), 1)
     return F.transform(raw, unquote)
 
 

@@ -22,6 +22,9 @@ PIECES = {
     "snapshots": "snapshots.sql",
     "lookup_records": "lookup_records.sql",
     "text_lines": "text_lines.sql",
+    "archived_observations": "archived_observations.sql",
+    "counted_observations": "counted_observations.sql",
+    "counted_measures": "counted_measures.sql",
 }
 
 # What each piece needs before it.
@@ -34,6 +37,18 @@ NEEDS = {
     "text_lines": [],
     "measure_long": ["observations"],
     "profile": ["observations"],
+    "archived_observations": ["text_lines"],
+    "counted_observations": ["archived_observations", "observations"],
+    "counted_measures": ["counted_observations"],
+}
+
+# Jobs whose statement is a file of their own name, and what it reads.
+OWN_FILES = {
+    "full_history_profile": ["counted_measures"],
+    "genre_year_over_year": ["counted_measures"],
+    "explain_feature_change": ["measure_long"],
+    "plan_feature_lookups": ["snapshot_rows", "feature_catalog"],
+    "playlist_overlap_topk": ["snapshot_rows"],
 }
 
 
@@ -83,6 +98,8 @@ def statement(name: str) -> str:
         return _with(["observations"], "SELECT * FROM observations")
     if name == "feature_profile":
         return _with(["observations"], _text("date_profile.sql"))
+    if name in OWN_FILES:
+        return _with(OWN_FILES[name], _text(f"{name}.sql"))
     if name in HISTORY:
         return _with(["snapshot_rows", "snapshots"], HISTORY[name].strip())
     if name in MORE:
@@ -94,4 +111,4 @@ def statement(name: str) -> str:
 
 
 BASE = ["snapshot_playlist", "feature_catalog", "enrich_snapshot", "feature_profile"]
-NAMES = [*BASE, *HISTORY, *MORE]
+NAMES = [*BASE, *HISTORY, *MORE, *OWN_FILES]

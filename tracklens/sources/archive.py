@@ -7,7 +7,7 @@ file never needs a shuffle or a per-file ordering step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklens.functions.columns import explode_with_position, has_suffix, parse_double, parse_int
@@ -96,11 +96,11 @@ def header_check(objects: DataFrame) -> DataFrame:
     )
 
 
-def records(objects: DataFrame) -> DataFrame:
+def records(objects: DataFrame, separator: str = ",") -> DataFrame:
     """One row per CSV data record: bucket, object_key, record_no (1-based),
     ``header`` (field names) and ``fields`` (unquoted text)."""
-    parsed = objects.select("bucket", "object_key", csv_records(F.col("body")).alias("recs")).select(
-        "bucket", "object_key", "recs", csv_fields(F.get(F.col("recs"), 0)).alias("header")
+    parsed = objects.select("bucket", "object_key", csv_records(F.col("body"), separator).alias("recs")).select(
+        "bucket", "object_key", "recs", csv_fields(F.get(F.col("recs"), 0), separator).alias("header")
     )
     data = F.slice(F.concat(F.col("recs"), F.array(F.lit(""))), 2, F.greatest(F.size("recs") - 1, F.lit(0)))
     with_header = explode_with_position(parsed, ["bucket", "object_key", "header"], data, "i", "rec")
@@ -109,7 +109,7 @@ def records(objects: DataFrame) -> DataFrame:
         "object_key",
         (F.col("i") + 1).cast("int").alias("record_no"),
         "header",
-        csv_fields(F.col("rec")).alias("fields"),
+        csv_fields(F.col("rec"), separator).alias("fields"),
     )
 
 
@@ -144,21 +144,54 @@ def observation_typed(objects: DataFrame, quarantine: bool = False) -> DataFrame
         return files.where(~exact).select(
             "object_key", F.get(csv_records(F.col("body")), 0).alias("header"), F.lit("header_mismatch").alias("reason")
         )
-    recs = records(files.where(exact))
-
-    def value(name: str):
-        text = field_by_name(F.col("header"), F.col("fields"), name)
-        if name == "uri":
-            return text
-        if name == "date":
-            return F.try_to_date(text, "yyyy-MM-dd")
-        if name in INT_FEATURES:
-            return parse_int(text)
-        return parse_double(text)
+    return records(files.where(exact)).select(
+        "object_key", "record_no", *[typed_field(f).alias(f) for f in OBSERVATION_FIELDS]
+    )
 
-    return recs.select(
-        "object_key", "record_no", *[value(f).alias(f) for f in OBSERVATION_FIELDS]
+
+def typed_field(name: str) -> Column:
+    """A field of an observation record, found by its header name and typed."""
+    text = field_by_name(F.col("header"), F.col("fields"), name)
+    if name == "uri":
+        return text
+    if name == "date":
+        return F.try_to_date(text, "yyyy-MM-dd")
+    if name in INT_FEATURES:
+        return parse_int(text)
+    return parse_double(text)
+
+
+def observation_files(objects: DataFrame, separator: str = ",") -> tuple[DataFrame, DataFrame]:
+    """Observations of archived files whatever the order of their columns, and the files set aside.
+
+    ``objects`` has columns bucket, object_key and body; files count when their
+    name is that of an observation file. Columns bind by exact header name and
+    extra ones are ignored; duration_seconds stands in for a missing duration_ms.
+    The first result has one row per record with the playlist and date of the
+    file name and the record's position; the second names each file that lacks a
+    column, with the missing names.
+    """
+    label_date, dataset, playlist = label_columns()
+    named = objects.select("bucket", "object_key", "body", label_date, dataset, playlist).where("dataset = 'audiofeatures'")
+    header = F.coalesce(csv_fields(F.get(csv_records(F.col("body"), separator), 0), separator), F.array().cast("array<string>"))
+    missing = F.array_except(F.array(*[F.lit(f) for f in OBSERVATION_FIELDS]), F.col("header"))
+    seconds = F.array_contains("header", "duration_seconds")
+    missing = F.when(seconds, F.array_remove(missing, "duration_ms")).otherwise(missing)
+    judged = named.withColumn("header", header).withColumn("missing", missing)
+    aside = judged.where(F.size("missing") > 0).select(
+        "object_key", "playlist", F.col("label_date").alias("file_date"), F.array_join("missing", ",").alias("missing")
+    )
+    in_seconds = ~F.array_contains("header", "duration_ms")
+    value = {f: typed_field(f) for f in OBSERVATION_FIELDS}
+    value["duration_ms"] = F.when(in_seconds, typed_field("duration_seconds") * 1000).otherwise(value["duration_ms"])
+    label_date, _, playlist = label_columns()
+    rows = records(judged.where(F.size("missing") == 0), separator).select(
+        playlist,
+        label_date.alias("file_date"),
+        (F.col("record_no") - 1).cast("int").alias("pos"),
+        *[column.alias(f) for f, column in value.items()],
     )
+    return rows, aside
 
 
 def backfill_snapshots(objects: DataFrame) -> DataFrame:
