@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from tracklens.llm.common import store
 
-# Up to this many 16-byte digests are sent to every task; beyond it lines and digests meet in a shuffle.
-BROADCAST_IDS = 2_000_000
 # Letters compared from either end before two whole lines are.
 END_LETTERS = 12
 
@@ -106,22 +104,102 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S"))
 
 
-def similar_lines(documents: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs of different lines within ``edits`` of each other, by their digests a and b."""
+def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The text of every line whose digest is in the column ``id``."""
+    found = _lines(documents).select(F.unhex(F.md5(F.col("line").cast("binary"))).alias("id"), "line")
+    return store(found.join(wanted, "id").groupBy("id").agg(F.min("line").alias("line")), "line-texts")
+
+
+def _sharing_segments(lines: DataFrame, edits: int) -> DataFrame:
+    """All pairs of different lines of which one holds a segment of the other near its place."""
     index = lines.select(F.col("line").alias("a"), F.explode("own").alias("key"))
     probes = lines.select(F.col("line").alias("b"), F.posexplode("probes").alias("probe", "key")).where("key is not null")
     # Lines of one length find each other; the first probes are for those, and one direction will do.
     level = sum(2 * min(i, edits - i) + 1 for i in range(edits + 1))
-    pairs = store(
-        index.join(probes, "key").where((F.col("a") < F.col("b")) | ((F.col("probe") >= level) & (F.col("a") != F.col("b")))).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-        "line-pairs",
+    once = (F.col("a") < F.col("b")) | ((F.col("probe") >= level) & (F.col("a") != F.col("b")))
+    return index.join(probes, "key").where(once).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _under_shared_keys(lines: DataFrame) -> DataFrame:
+    """Lines with the keys, for one edit, that others have too: line, first, place, key, level and longer.
+
+    Places 0 and 1 are a line's own segments, 2 and 3 those that a line shorter by
+    one letter would have. ``level`` says that different lines have the key as
+    their own, ``longer`` that lines longer by one letter look for it.
+    """
+    keyed = lines.select("line", "first", F.posexplode(F.concat("own", F.slice("probes", 3, 2))).alias("place", "key"))
+    own = F.when(F.col("place") < 2, F.xxhash64("line"))
+    shared = (
+        keyed.groupBy("key")
+        .agg(F.min(own).alias("low"), F.max(own).alias("high"), F.max(F.col("place") >= 2).alias("longer"))
+        .select("key", (F.col("low") < F.col("high")).alias("level"), (F.col("longer") & F.col("low").isNotNull()).alias("longer"))
+        .where("level or longer")
     )
-    wanted = pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct()
-    wanted = store(wanted, "wanted-lines")
-    if wanted.count() <= BROADCAST_IDS:
-        wanted = F.broadcast(wanted)
-    found = _lines(documents).select(F.unhex(F.md5(F.col("line").cast("binary"))).alias("id"), "line").join(wanted, "id")
-    texts = store(found.groupBy("id").agg(F.min("line").alias("line")), "line-texts")
+    return store(keyed.join(store(shared, "shared-keys"), "key").where("longer or place < 2"), "lines-under-shared-keys")
+
+
+def _one_edit_apart(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs that can be one edit apart, few for each line, from lines under shared keys.
+
+    Lines that share a segment can only differ in the rest. The rest is halved
+    again and again, and the half taken as equal joins the key. A line alone
+    under its key has no partner there. At the end equally long lines differ in
+    one letter at one place, so all are neighbours of each other and the earliest
+    stands for all; and longer ones meet the one line that they exceed by a letter.
+    """
+    length, long = F.length("text"), (F.col("place") >= 2).cast("int")
+    half = F.floor((length - long) / 2).cast("int")
+    rest = F.when(F.col("place") % 2 == 0, F.expr("substring(text, half + 1)")).otherwise(F.expr("left(text, half + role)"))
+    kinds = F.array(F.when(F.col("level") & (F.col("role") == 0), 0), F.when(F.col("longer"), 1))
+    state = (
+        placed.join(texts.select(F.col("id").alias("line"), F.col("line").alias("text")), "line")
+        .withColumns({"role": long, "half": half})
+        .select("line", "first", "role", "key", rest.alias("rest"), F.explode(kinds).alias("off"))
+        .where("off is not null")
+        .withColumn("key", F.xxhash64("off", "key"))
+    )
+    pairs = None
+    while True:
+        # ``off`` is 1 where lines differ by a letter in length; ``role`` is then 1 for the longer ones.
+        state = store(state, "narrowed-lines")
+        if state.isEmpty():
+            return pairs if pairs is not None else state.select(F.col("line").alias("a"), F.col("line").alias("b"))
+        side = F.when(F.col("off") == 1, F.col("role").cast("long")).otherwise(F.xxhash64("line"))
+        groups = (
+            state.groupBy("key")
+            .agg(F.count("*").alias("lines"), F.min(side).alias("low"), F.max(side).alias("high"), F.min_by("line", F.struct("role", "first")).alias("head"))
+            .where("low < high")
+            .select("key", "lines", "head")
+        )
+        met = state.join(groups, "key").withColumn("size", F.length("rest") - F.col("role"))
+        settled = (F.col("size") + F.col("off") <= 1) | (F.col("lines") == 2)
+        found = met.where(settled & (F.col("line") != F.col("head"))).select(F.least("line", "head").alias("a"), F.greatest("line", "head").alias("b"))
+        pairs = found if pairs is None else pairs.unionAll(found)
+        children = F.inline(
+            F.array(
+                F.struct(F.xxhash64("key", F.lit(0), F.expr("left(rest, front)")).alias("key"), F.expr("substring(rest, front + 1)").alias("rest")),
+                F.struct(F.xxhash64("key", F.lit(1), F.expr("right(rest, back)")).alias("key"), F.expr("left(rest, length(rest) - back)").alias("rest")),
+            )
+        )
+        front = F.floor((F.col("size") + F.col("off")) / 2).cast("int")
+        open_ = met.where(~settled).withColumn("front", front).withColumn("back", F.expr("size - front + off"))
+        state = open_.select("line", "first", "role", "off", children)
+
+
+def similar_lines(documents: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """Pairs of different lines within ``edits`` of each other, by their digests a and b.
+
+    For one edit these are enough pairs to tell which lines have an earlier
+    neighbour, and their number grows with the lines. For more edits they are all
+    pairs, which grow with the square of a family of similar lines.
+    """
+    if edits == 1:
+        placed = _under_shared_keys(lines.where("own is not null"))
+        texts = _texts(documents, placed.select(F.col("line").alias("id")).distinct())
+        pairs = store(_one_edit_apart(placed, texts).distinct(), "line-pairs")
+    else:
+        pairs = store(_sharing_segments(lines, edits), "line-pairs")
+        texts = _texts(documents, pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct())
     letters = lambda side: texts.select(F.col("id").alias(side), F.split("line", "").alias(f"{side}_letters"))
     # Pairs are small to store and long to compare, so they are dealt out by number and not by size.
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -134,9 +212,10 @@ def drop_repeated_lines(documents: DataFrame, edits: int = 1, shortest: int = 20
 
     Earlier means a smaller (doc_id, text hash, line number), missing ids last.
     Lines of fewer than ``shortest`` characters go only when they repeat
-    exactly. Blank lines stay. Returns the documents' columns with the text
+    exactly. Blank lines stay, and a line may have any length. Returns the documents' columns with the text
     that is left, and n_lines and n_dropped. A null text stays null and has no
-    lines. Documents equal in id and text count as one and keep the same lines.
+    lines; an empty table gives an empty one. Documents equal in id and text count
+    as one and keep the same lines.
     """
     long_enough = F.col("length") >= shortest
     occurrences = store(
