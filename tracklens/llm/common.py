@@ -75,3 +75,22 @@ def running_total(frame: DataFrame, groups: Sequence[str], order: Sequence[str],
     return summed.join(starts, same(summed, starts, keys)).select(
         *[summed[c] for c in frame.columns], (F.col("_start") + F.col("_inside")).alias(into)
     )
+
+
+def numbered(frame: DataFrame, groups: Sequence[str], into: str) -> DataFrame:
+    """Number the rows of each group from 1, in no particular order, without bringing a group together.
+
+    Every task numbers its own rows; one small row per task and group tells where its numbers start.
+    """
+    sliced = store(frame.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    # The high bits of such an id are the task's number.
+    own = [*groups, "_slice"]
+    sliced = sliced.withColumn("_slice", F.shiftright("_row", 33))
+    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sliced.groupBy(*own).agg(F.count("*").alias("_rows"))
+    starts = starts.select(*own, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    inside = F.row_number().over(Window.partitionBy(*own).orderBy("_row"))
+    placed = sliced.withColumn("_inside", inside)
+    return placed.join(starts, same(placed, starts, own)).select(
+        *[placed[c] for c in frame.columns], (F.col("_start") + F.col("_inside")).alias(into)
+    )

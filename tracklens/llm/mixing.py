@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklens.llm.common import running_total, same, store, uniform, words_in
+from tracklens.llm.common import numbered, running_total, same, store, uniform, words_in
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], growth: float, repeats: float) -> DataFrame:
@@ -89,20 +89,21 @@ def mix(
     as near its target as the next document allows. ``worth`` makes some
     documents of a source likelier than others; its mean should be 1.
 
-    Null texts have no words and take part with size 0. Rows equal in id and
-    text share one draw. An empty table gives an empty mix. Reruns agree, as
-    draws come from hashes.
+    Null texts have no words and take part with size 0; whole texts count,
+    however long. Rows equal in id and text share one draw; where they cross the
+    target together, as many of them are taken as fit. An empty table gives an
+    empty mix. Reruns agree, as draws come from hashes.
     """
     kept = documents.select("doc_id", "text", "lang", "source", "n_chars")
     sized = _with_draws(kept, worth, seed)
     merged = store(
-        sized.groupBy("source", "doc_id", "draw", "size", "worth").agg((F.sum("size")).alias("words")), "mix-sizes"
+        sized.groupBy("source", "doc_id", "draw", "size", "worth").agg(F.sum("size").alias("words"), F.count("*").alias("rows")), "mix-sizes"
     )
     sources = store(source_targets(merged, weights, growth, repeats), "mix-sources")
     ranked = _drawn(merged, sources, repeats)
     sure = ranked.groupBy("source").agg(F.sum(F.col("certain") * F.col("words")).alias("sure"))
     ordered = running_total(
-        ranked.where("rank is not null").select("source", "rank", "draw", "words"),
+        ranked.where("rank is not null").select("source", "rank", "draw", "size", "words", "rows"),
         ["source"],
         ["rank", "draw"],
         "words",
@@ -111,23 +112,30 @@ def mix(
     rest = sources.join(sure, same(sources, sure, ["source"])).select(
         sources["source"], (F.col("target") - F.col("sure")).alias("rest")
     )
-    # A document that crosses the target is taken if that ends nearer to it.
+    # A document that crosses the target is taken if that ends nearer to it, and so is each of several equal ones.
+    fitting = F.floor((F.col("rest") - F.col("before")) / F.when(F.col("size") > 0, F.col("size")) + 0.5)
+    crossing = F.struct("rank", F.least("rows", F.coalesce(fitting, "rows")).alias("taken"), "rows")
     last = (
         ordered.join(rest, same(ordered, rest, ["source"]))
-        .where(F.col("before") + F.col("words") / 2 <= F.col("rest"))
+        .where(F.col("before") + F.col("size") / 2 <= F.col("rest"))
         .groupBy(ordered["source"])
-        .agg(F.max("rank").alias("last_rank"))
+        .agg(F.max(crossing).alias("last"))
     )
     plan = store(
         sources.join(last, same(sources, last, ["source"]), "left").select(
-            sources["source"], "source_size", "target", "last_rank"
+            sources["source"], "source_size", "target", F.col("last.rank").alias("last_rank"), "last.taken", "last.rows"
         ),
         "mix-plan",
     )
+    drawn = _drawn(sized, plan, repeats)
+    split = F.coalesce((F.col("rank") == F.col("last_rank")) & (F.col("taken") < F.col("rows")), F.lit(False))
+    columns = [*kept.columns, "size", "source_size", "target"]
     extra = F.coalesce((F.col("rank") <= F.col("last_rank")).cast("long"), F.lit(0))
-    return _drawn(sized, plan, repeats).select(
-        *kept.columns, "size", "source_size", "target", (F.col("certain") + extra).alias("copies")
-    )
+    whole = drawn.where(~split).select(*columns, (F.col("certain") + extra).alias("copies"))
+    if plan.where("taken < rows").isEmpty():
+        return whole
+    equal = numbered(drawn.where(split), ["source"], "place")
+    return whole.unionAll(equal.select(*columns, (F.col("certain") + (F.col("place") <= F.col("taken")).cast("long")).alias("copies")))
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
