@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Offsets of the second and third letter of a subsequence, up to three letters inserted.
@@ -32,13 +32,20 @@ CACHED_WORDS = 300_000
 
 
 def words_of(text: str) -> set[str]:
-    """The distinct words of a text in lower case, letters only; letters written apart are joined."""
+    """The distinct words of a text in lower case, letters only.
+
+    Letters written apart are joined. What other characters part counts both
+    joined and piece by piece, as they may hide a word or stand between two.
+    """
     text, words = text.lower(), set()
     tokens = set(text.split())
     tokens.update("".join(run.split()) for run in SPELLED_OUT.findall(f" {text}"))
+    for word in [word for word in tokens if not word.isalpha()]:
+        tokens.remove(word)
+        pieces = NOT_LETTERS.split(word)
+        tokens.update(pieces)
+        tokens.add("".join(pieces))
     for word in tokens:
-        if not word.isalpha():
-            word = NOT_LETTERS.sub("", word)
         if len(word) > PIECE:
             words.update(word[i : i + PIECE] for i in range(0, len(word) - PIECE // 2, PIECE // 2))
         elif len(word) > 2:
@@ -227,13 +234,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, usable: Column, eac
         .select("doc_id")
         .join(labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
     )
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = marked.withColumn("_place", F.row_number().over(order)).where(
-        F.col("_place") <= F.when(F.col("toxic") > 0, each).otherwise(2 * each)
-    )
-    ids = {row.doc_id: row.toxic for row in chosen.where(F.col("_place") <= 2 * each).collect()}
+    # Spark keeps the first ids of every task and never sorts them all.
+    first = lambda kind, count: marked.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(count)
+    chosen = first("toxic > 0", each).unionAll(first("toxic <= 0", 2 * each))
+    ids = {row.doc_id: row.toxic for row in chosen.collect()}
     texts = documents.where(F.col("doc_id").isin(list(ids))).where(F.length("text") <= longest)
-    sample = texts.select("doc_id", "text").limit(6 * each).toPandas().sort_values(["doc_id", "text"])
+    # Ids may repeat, so the texts are bounded too: equal ones count once, and the choice is always the same.
+    sample = texts.select("doc_id", "text").distinct().orderBy("doc_id", F.xxhash64("text")).limit(6 * each).toPandas()
     return sample.assign(toxic=sample["doc_id"].map(ids))
 
 
@@ -244,7 +251,8 @@ def score_toxicity(
 
     Learns from the labelled documents for which ``usable`` holds, at most
     3 x ``each`` of them. Labels, language, source and id take no part in a
-    score. With no labels every text gets the same low score.
+    score. With no labels every text gets the same low score. Null and empty
+    texts score low, repeated rows alike, and an empty table gives an empty one.
     """
     kept = documents.select("doc_id", "text", "lang", "source", "n_chars")
     sample = labelled_sample(kept, labels, F.lit(True) if usable is None else usable, each, longest)
