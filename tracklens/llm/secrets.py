@@ -154,6 +154,8 @@ def candidates(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     )
 
 
+# Spans in a list while a text is searched.
+BLOCK = 200
 SPANS = "array<struct<start:int,place:int,kind:string,end:int>>"
 
 
@@ -178,20 +180,28 @@ def _matches(rule: Rule, place: int, text: Column) -> Column:
             end.alias("at"), F.when(long_enough, F.array_append(seen["spans"], span)).otherwise(seen["spans"]).alias("spans")
         )
 
-    return F.aggregate(
-        F.filter(pieces, lambda piece: piece["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
-        step,
-        lambda seen: seen["spans"],
+    # Each step copies the spans found so far, so they are gathered in short lists first.
+    pieces = F.filter(pieces, lambda piece: piece["match"].isNotNull())
+    blocks = F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(found) / BLOCK).cast("int")), lambda block: F.slice(pieces, block * BLOCK + 1, BLOCK)
     )
 
+    def gather(seen: Column, block: Column) -> Column:
+        start = F.struct(seen["at"].alias("at"), F.array().cast(SPANS).alias("spans"))
+        both = lambda own: F.struct(own["at"].alias("at"), F.array_append(seen["spans"], own["spans"]).alias("spans"))
+        return F.aggregate(block, start, step, both)
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("spans"))
+    return F.aggregate(blocks, nothing, gather, lambda seen: F.flatten(seen["spans"]))
+
 
 def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Add ``spans``: every secret of the text as (start, place, kind, end), sorted.
 
     ``place`` is the rule's place in the list. Rules with mandatory trigrams
     are verified only on the texts that the index points to; the others scan
-    every text. Null and empty texts have no spans.
+    every text. Null and empty texts have no spans, repeated rows the same
+    ones, and texts may have any length. An empty table gives an empty one.
     """
     indexed = tuple(rule for rule in rules if trigram_query(rule.regex))
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang", "source", "n_chars")
