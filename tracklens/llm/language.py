@@ -69,7 +69,8 @@ def language_samples(documents: DataFrame, usable: Column, texts: int, dictionar
     """Dictionaries of each language: ``texts`` labelled documents, dealt over the dictionaries, ``size`` bytes each.
 
     The documents are chosen by a hash of their id; only ids and languages are
-    sorted for that, and then the chosen texts are read.
+    sorted for that, and then the chosen texts are read. Each gives three pieces,
+    from its start, middle and end, and equal ones count once.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (
@@ -79,15 +80,19 @@ def language_samples(documents: DataFrame, usable: Column, texts: int, dictionar
         .where(F.col("_place") <= texts)
     )
     ids = [row.doc_id for row in chosen.collect()]
-    share = dictionaries * size // texts
+    piece = dictionaries * size // texts // 3
+    pieces = [F.expr(f"substring(text, 1 + int(greatest(0, length(text) - {piece}) * {part}), {piece})") for part in (0, 0.5, 1)]
+    sampled = F.when(F.length("text") > 3 * piece, F.concat_ws(" ", *pieces)).otherwise(F.col("text"))
     rows = (
         documents.where(F.col("doc_id").isin(ids) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .select("doc_id", "lang", F.substring("text", 1, share).alias("text"))
+        .select("doc_id", "lang", sampled.alias("text"))
+        .distinct()
+        .orderBy("lang", "doc_id", "text")
         .limit(2 * len(ids) + 1)
         .collect()
     )
     found: dict[str, list[bytes]] = {}
-    for row in sorted(set(rows), key=lambda r: (r.lang, r.doc_id, r.text)):
+    for row in {(row.lang, row.text): row for row in rows}.values():
         found.setdefault(row.lang, []).append(row.text.lower().encode())
     return {
         lang: [b"\n".join(part)[-size:] for i in range(dictionaries) if (part := own[i::dictionaries])]
