@@ -22,6 +22,9 @@ SHORT_WORD = 48
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
 _IN_WORD[128:] = True
+# White-space separated words: everything but ASCII white space.
+NOT_SPACE = np.ones(256, bool)
+NOT_SPACE[[ord(" "), *range(0x09, 0x0E)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -58,14 +61,14 @@ class Words:
         return pa.LargeStringArray.from_buffers(len(sizes), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(self.letters[places]))
 
 
-def cut(texts: pa.Array) -> Words:
-    """All words of the texts; null has none."""
+def cut(texts: pa.Array, in_word: np.ndarray = _IN_WORD) -> Words:
+    """All words of the texts; null has none. ``in_word`` says which bytes belong to one."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
     borders = offsets - offsets[0]
-    inside = _IN_WORD[raw]
+    inside = in_word[raw]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     closes = inside.copy()
