@@ -105,7 +105,12 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The text of every line whose digest is in the column ``id``."""
+    """The text of every line whose digest is in the column ``id``.
+
+    The digests are stored first. Spark then knows their size before it plans the
+    join, and shuffles the lines only where the digests are too many to send.
+    """
+    wanted = store(wanted.distinct(), "wanted-lines")
     found = _lines(documents).select(F.unhex(F.md5(F.col("line").cast("binary"))).alias("id"), "line")
     return store(found.join(wanted, "id").groupBy("id").agg(F.min("line").alias("line")), "line-texts")
 
@@ -195,11 +200,11 @@ def similar_lines(documents: DataFrame, lines: DataFrame, edits: int) -> DataFra
     """
     if edits == 1:
         placed = _under_shared_keys(lines.where("own is not null"))
-        texts = _texts(documents, placed.select(F.col("line").alias("id")).distinct())
+        texts = _texts(documents, placed.select(F.col("line").alias("id")))
         pairs = store(_one_edit_apart(placed, texts).distinct(), "line-pairs")
     else:
         pairs = store(_sharing_segments(lines, edits), "line-pairs")
-        texts = _texts(documents, pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))).distinct())
+        texts = _texts(documents, pairs.select(F.col("a").alias("id")).union(pairs.select(F.col("b").alias("id"))))
     letters = lambda side: texts.select(F.col("id").alias(side), F.split("line", "").alias(f"{side}_letters"))
     # Pairs are small to store and long to compare, so they are dealt out by number and not by size.
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
