@@ -94,3 +94,18 @@ def test_delimited_observation_files(spark, scratch):
     found["one", "2024-01-06", 0] = ("new", 1.0, 1, 120.0, 180000.0)
     found["two", "2024-01-13", 0] = ("mended", 1.0, 1, 120.0, 180000.0)
     assert load(second) == found and load(second) == found and aside() == []
+
+
+def test_archived_snapshots_join_an_existing_table(spark, scratch):
+    from tests.conftest import data_dir
+    from tracklens.plans import archive, core
+    from tracklens.sinks.tables import write_partitions
+
+    root, table = data_dir("sf0.001"), os.path.join(scratch, "snapshots")
+    landed = core.snapshot_playlist(spark, root)
+    other = landed.selectExpr("'other' playlist", "snapshot_date", *landed.columns[2:])
+    write_partitions(other, table, ["snapshot_date"])
+    once = archive.backfill_archived_snapshots(spark, root, table).count()
+    archived = archive.backfill_archived_snapshots(spark, root).count()
+    assert archived and once == other.count() + archived
+    assert archive.backfill_archived_snapshots(spark, root, table).count() == once

@@ -60,8 +60,13 @@ def csv_records(body: Column, separator: str = ",") -> Column:
     return F.filter(stripped, lambda r: r != "")
 
 
-def csv_fields(record: Column, separator: str = ",") -> Column:
-    """The fields of one CSV record as an array of unquoted text.
+def csv_fields(record: Column) -> Column:
+    """The fields of one comma-separated record as an array of unquoted text."""
+    return separated_fields(record, ",")
+
+
+def separated_fields(record: Column, separator: str) -> Column:
+    """The fields of one record as an array of unquoted text.
 
     A separator is put before the record, so that an empty first field is found
     like any other.

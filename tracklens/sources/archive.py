@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklens.functions.columns import explode_with_position, has_suffix, parse_double, parse_int
-from tracklens.functions.csv_text import csv_fields, csv_records, field_by_name, text_lines
+from tracklens.functions.csv_text import csv_records, field_by_name, separated_fields, text_lines
 from tracklens.schemas import (
     FEATURE_BUCKET,
     INT_FEATURES,
@@ -100,7 +100,7 @@ def records(objects: DataFrame, separator: str = ",") -> DataFrame:
     """One row per CSV data record: bucket, object_key, record_no (1-based),
     ``header`` (field names) and ``fields`` (unquoted text)."""
     parsed = objects.select("bucket", "object_key", csv_records(F.col("body"), separator).alias("recs")).select(
-        "bucket", "object_key", "recs", csv_fields(F.get(F.col("recs"), 0), separator).alias("header")
+        "bucket", "object_key", "recs", separated_fields(F.get(F.col("recs"), 0), separator).alias("header")
     )
     data = F.slice(F.concat(F.col("recs"), F.array(F.lit(""))), 2, F.greatest(F.size("recs") - 1, F.lit(0)))
     with_header = explode_with_position(parsed, ["bucket", "object_key", "header"], data, "i", "rec")
@@ -109,7 +109,7 @@ def records(objects: DataFrame, separator: str = ",") -> DataFrame:
         "object_key",
         (F.col("i") + 1).cast("int").alias("record_no"),
         "header",
-        csv_fields(F.col("rec"), separator).alias("fields"),
+        separated_fields(F.col("rec"), separator).alias("fields"),
     )
 
 
@@ -173,7 +173,7 @@ def observation_files(objects: DataFrame, separator: str = ",") -> tuple[DataFra
     """
     label_date, dataset, playlist = label_columns()
     named = objects.select("bucket", "object_key", "body", label_date, dataset, playlist).where("dataset = 'audiofeatures'")
-    header = F.coalesce(csv_fields(F.get(csv_records(F.col("body"), separator), 0), separator), F.array().cast("array<string>"))
+    header = F.coalesce(separated_fields(F.get(csv_records(F.col("body"), separator), 0), separator), F.array().cast("array<string>"))
     missing = F.array_except(F.array(*[F.lit(f) for f in OBSERVATION_FIELDS]), F.col("header"))
     seconds = F.array_contains("header", "duration_seconds")
     missing = F.when(seconds, F.array_remove(missing, "duration_ms")).otherwise(missing)
