@@ -25,6 +25,8 @@ PIECES = {
     "archived_observations": "archived_observations.sql",
     "counted_observations": "counted_observations.sql",
     "counted_measures": "counted_measures.sql",
+    "listings": "listings.sql",
+    "stays": "stays.sql",
 }
 
 # What each piece needs before it.
@@ -40,6 +42,8 @@ NEEDS = {
     "archived_observations": ["text_lines"],
     "counted_observations": ["archived_observations", "observations"],
     "counted_measures": ["counted_observations"],
+    "listings": ["snapshots", "snapshot_rows"],
+    "stays": ["listings"],
 }
 
 # Jobs whose statement is a file of their own name, and what it reads.
@@ -49,6 +53,9 @@ OWN_FILES = {
     "explain_feature_change": ["measure_long"],
     "plan_feature_lookups": ["snapshot_rows", "feature_catalog"],
     "playlist_overlap_topk": ["snapshot_rows"],
+    "listing_history": ["stays"],
+    "listing_survival": ["stays"],
+    "trendsetting_playlists": ["listings"],
 }
 
 
