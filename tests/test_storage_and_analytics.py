@@ -224,19 +224,22 @@ def test_lookup_validation_matches_python_json(spark):
         def bad(x):
             if x.get("uri") is None:
                 return True
-            for f in FEATURES:
-                v = x.get(f)
-                try:
-                    float(v)
-                except (TypeError, ValueError):
-                    return True
-            return False
+            return any(type(x.get(f)) not in (int, float) for f in FEATURES)
 
         bads = sum(1 for x in body if x is not None and bad(x))
         r = got[row["request_id"]]
         assert (r.records, r.null_records, r.bad_records, r.valid) == (len(body), nulls, bads, ok and nulls + bads == 0)
 
 
+def test_numbers_written_as_text_are_no_numbers(spark):
+    good = {"uri": "u", **dict.fromkeys(FEATURES, 1)}
+    records = [good, good | {"energy": "0.5"}, good | {"key": True}, good | {"tempo": "NaN"}, good | {"tempo": "Infinity"}, good | {"mode": None}, good | {"tempo": 1.5e2}]
+    responses = Tables(spark, data_dir("sf0.001")).feature_responses.limit(1)
+    for extra, bad in (([], 5), ([None, "text"], 6)):
+        got = lookups.validate_lookups(responses.withColumn("body", F.lit(json.dumps(records + extra)))).first()
+        assert (got.records, got.null_records, got.bad_records) == (len(records + extra), len(extra) // 2, bad)
+
+
 def test_track_clusters_cover_every_clustered_observation(spark):
     root = data_dir("sf0.01")
     got = features.track_clusters(spark, root).toPandas()

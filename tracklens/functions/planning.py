@@ -9,12 +9,13 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide work folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, stored tables and lineage cuts go below it, so they
-    survive the loss of any executor.
+    survive the loss of any executor. Only a local session may leave it unset; it
+    uses its warehouse folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not path:
-        # Without a checkpoint folder, fall back to the warehouse folder, which
-        # a cluster also keeps on shared storage.
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir") + "/_tracklens_work"
     return path.rstrip("/")
 

@@ -21,26 +21,30 @@ RECORD_TEXT = T.StructType(
     [T.StructField("uri", T.StringType())] + [T.StructField(f, T.StringType()) for f in FEATURES]
 )
 
-REQUEST_COLUMNS = ["request_id", "playlist_uri", "snapshot_date", "batch_no", "requested_at"]
+# The same record with its features as JSON numbers; text such as "0.5" is none and gives null.
+RECORD_NUMBERS = T.StructType(
+    [T.StructField("uri", T.StringType())] + [T.StructField(f, T.DoubleType()) for f in FEATURES]
+)
 
+REQUEST_COLUMNS = ["request_id", "playlist_uri", "snapshot_date", "batch_no", "requested_at"]
 
 
-def record_array(body: Column) -> Column:
-    """A lookup body as an array of text-field records, or null unless it is a JSON array.
+def record_array(body: Column, record: T.StructType = RECORD_TEXT) -> Column:
+    """A lookup body as an array of records, or null unless it is a JSON array.
 
     ``from_json`` would wrap a lone JSON object into a one-element array, so
     the body must open with '[' to count as a response. It also gives up on a
     whole array for one element that is no object; such bodies are read again
     element by element, and the odd element becomes a record without fields.
     """
-    no_fields = F.from_json(F.lit("{}"), RECORD_TEXT)
+    no_fields = F.from_json(F.lit("{}"), record)
     one_by_one = F.transform(
         F.from_json(body, T.ArrayType(T.StringType())),
-        lambda element: F.when(element.startswith("{"), F.from_json(element, RECORD_TEXT)).when(
+        lambda element: F.when(element.startswith("{"), F.from_json(element, record)).when(
             element.isNotNull(), no_fields
         ),
     )
-    return F.when(body.rlike(r"^\s*\["), F.coalesce(F.from_json(body, T.ArrayType(RECORD_TEXT)), one_by_one))
+    return F.when(body.rlike(r"^\s*\["), F.coalesce(F.from_json(body, T.ArrayType(record)), one_by_one))
 
 
 def parsed_records(responses: DataFrame) -> DataFrame:

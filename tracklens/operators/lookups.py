@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklens.operators.catalog import parsed_records, valid_records
+from tracklens.operators.catalog import RECORD_NUMBERS, record_array, valid_records
 from tracklens.schemas import FEATURES
 
 RECORD_ORDER = ["requested_at", "request_id", "idx"]
 
 
-def _not_number(text: Column) -> Column:
-    # JSON has no NaN and no infinity, though a cast would accept both.
-    return text.isNull() | ~text.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$")
+def _not_number(value: Column) -> Column:
+    # JSON has no NaN and no infinity, though Spark reads the texts of these names as such.
+    return value.isNull() | F.isnan(value) | (F.abs(value) == float("inf"))
 
 
 def validate_lookups(responses: DataFrame) -> DataFrame:
@@ -23,9 +23,8 @@ def validate_lookups(responses: DataFrame) -> DataFrame:
     the parsed array, so it needs no explode and no shuffle beyond dropping
     repeated copies.
     """
-    bodies = parsed_records(responses.dropDuplicates(["request_id"]))
     recs = F.col("records")
-    parsed = recs
+    bodies = responses.dropDuplicates(["request_id"]).withColumn("records", record_array(F.col("body"), RECORD_NUMBERS))
 
     def bad(p: Column) -> Column:
         broken = p.getField("uri").isNull()
@@ -35,7 +34,7 @@ def validate_lookups(responses: DataFrame) -> DataFrame:
 
     records = F.coalesce(F.size(recs), F.lit(0))
     nulls = F.coalesce(F.size(F.filter(recs, lambda r: r.isNull())), F.lit(0))
-    bads = F.coalesce(F.size(F.filter(parsed, bad)), F.lit(0))
+    bads = F.coalesce(F.size(F.filter(recs, bad)), F.lit(0))
     return bodies.select(
         "request_id",
         "playlist_uri",

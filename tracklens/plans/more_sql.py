@@ -488,7 +488,7 @@ FROM e GROUP BY ALL
 MEASURE_NAMES = MEASURE_LIST.replace(" ", "").split(",")[:-1]
 
 NOT_NUMBER = " OR ".join(
-    f"TRY_CAST(trim(recs[i + 1]->>'{f}') AS DOUBLE) IS NULL" for f in MEASURE_NAMES
+    f"coalesce(json_type(recs[i + 1], '$.{f}') NOT IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT'), true)" for f in MEASURE_NAMES
 )
 
 LOOKUP_VALIDATION = f"""
