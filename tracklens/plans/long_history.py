@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tracklens.functions.columns import normalize_genre
 from tracklens.functions.planning import unique_subdir
-from tracklens.operators import long_history, stats
+from tracklens.operators import eras, long_history, stats
 from tracklens.plans.core import catalog, observations, snapshot_rows
 from tracklens.schemas import FEATURE_BUCKET
 from tracklens.sinks import tables as sink
@@ -21,6 +21,10 @@ def counted_observations(spark: SparkSession, root: str) -> DataFrame:
     return long_history.durations_in_ms(long_history.one_history(archived, observations(spark, root)))
 
 
+def _genres(spark: SparkSession, root: str) -> DataFrame:
+    return Tables(spark, root).playlist_registry.select("playlist", normalize_genre("genre").alias("genre"))
+
+
 def full_history_profile(spark: SparkSession, root: str, reports: str | None = None) -> DataFrame:
     """Per-date statistics of the 13 measures from the first archived file to the latest lookup.
 
@@ -40,8 +44,12 @@ def full_history_profile(spark: SparkSession, root: str, reports: str | None = N
 
 def genre_year_over_year(spark: SparkSession, root: str) -> DataFrame:
     """Whether each genre's sound differs from the same month a year earlier, with the strength of the evidence."""
-    genres = Tables(spark, root).playlist_registry.select("playlist", normalize_genre("genre").alias("genre"))
-    return long_history.year_over_year(counted_observations(spark, root), genres)
+    return long_history.year_over_year(counted_observations(spark, root), _genres(spark, root))
+
+
+def genre_eras(spark: SparkSession, root: str) -> DataFrame:
+    """When each genre's sound changed: the history of every measure, cut into eras of steady values."""
+    return eras.genre_eras(counted_observations(spark, root), _genres(spark, root))
 
 
 def explain_feature_change(spark: SparkSession, root: str) -> DataFrame:
