@@ -27,11 +27,13 @@ def ingest_json_responses(spark: SparkSession, folder: str, registry: DataFrame,
     Returns the snapshot table.
     """
     base = base or unique_subdir(spark, "responses")
-    found, aside = playlist_responses(spark, folder)
-    # Documents are parsed once; every table is derived from the stored pages.
-    parsed = f"{unique_subdir(spark, 'parsed-responses')}"
+    found = playlist_responses(spark, folder)
+    # Files are read and parsed once; every table is derived from what was found in them.
+    parsed = unique_subdir(spark, "parsed-responses")
     found.write.parquet(parsed)
-    pages = spark.read.schema(found.schema).parquet(parsed)
+    stored = spark.read.schema(found.schema).parquet(parsed)
+    pages = stored.where("reason is null").drop("reason")
+    aside = stored.where("reason is not null").select(F.col("source_key").alias("object_key"), "reason")
     aside.write.mode("overwrite").parquet(f"{base}/quarantined_files")
     dates = pages.select("snapshot_date")
     bad = snap.quarantined_items(pages, registry)

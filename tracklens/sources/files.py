@@ -29,31 +29,40 @@ def whole_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _item(text: Column) -> Column:
-    """One playlist entry. A popularity that is no whole number is null and costs nothing else."""
-    entry = F.from_json(text, "added_at string, track string")
-    track = F.from_json(entry["track"], "uri string, name string, popularity string, artists string, album string")
+def _items(texts: Column) -> Column:
+    """Playlist entries from their texts. A popularity that is no whole number is null and costs nothing else.
+
+    Each step parses one level for all entries, so that no text is parsed once for every field taken from it.
+    """
+    entries = F.transform(texts, lambda text: F.from_json(text, "added_at string, track string"))
+    kind = "uri string, name string, popularity string, artists string, album string"
+    tracks = F.transform(
+        entries, lambda e: F.struct(e["added_at"].alias("added_at"), F.when(e["track"].startswith("{"), F.from_json(e["track"], kind)).alias("t"))
+    )
     artists = lambda value: F.transform(
         F.from_json(value, "array<string>"), lambda artist: F.struct(F.from_json(artist, "name string")["name"].alias("name"))
     )
-    album = F.struct(artists(F.from_json(track["album"], "artists string")["artists"]).alias("artists"))
-    parsed = F.struct(
-        track["uri"].alias("uri"),
-        track["name"].alias("name"),
-        parse_int(track["popularity"]).alias("popularity"),
-        artists(track["artists"]).alias("artists"),
-        album.alias("album"),
-    )
-    present = entry["track"].startswith("{")
-    return F.struct(entry["added_at"].alias("added_at"), F.when(present, parsed).alias("track")).cast(ITEM)
+
+    def item(entry: Column) -> Column:
+        track = entry["t"]
+        parsed = F.struct(
+            track["uri"].alias("uri"),
+            track["name"].alias("name"),
+            parse_int(track["popularity"]).alias("popularity"),
+            artists(track["artists"]).alias("artists"),
+            F.struct(artists(F.from_json(track["album"], "artists string")["artists"]).alias("artists")).alias("album"),
+        )
+        return F.struct(entry["added_at"].alias("added_at"), F.when(track.isNotNull(), parsed).alias("track")).cast(ITEM)
+
+    return F.transform(tracks, item)
 
 
-def playlist_responses(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Landed pages from a folder of JSON responses, one document a file, and the files set aside.
+def playlist_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed pages from a folder of JSON responses, one document a file; ``reason`` tells which files to set aside.
 
     Fields may come in any order and unknown ones are ignored. A file that is no
-    JSON object, or lacks a field of ``PAGE_FIELDS`` or the list of items, is set
-    aside with the reason (columns object_key, reason). Items are parsed one by
+    JSON object, or lacks a field of ``PAGE_FIELDS`` or the list of items, has
+    a reason; its name is in source_key. Items are parsed one by
     one, so a bad one is left for the item quarantine and costs no other.
     """
     files = whole_files(spark, folder)
@@ -67,9 +76,8 @@ def playlist_responses(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
     items = F.when(F.col("d")["items"].startswith("["), F.from_json(F.col("d")["items"], "array<string>"))
     lacking = F.concat_ws(",", *[F.when(column.isNull(), F.lit(name)) for name, column in {**typed, "items": items}.items()])
     reason = F.when(~F.col("valid"), F.lit("not a JSON object")).when(lacking != "", F.concat(F.lit("lacks "), lacking))
-    judged = read.withColumn("reason", reason)
     number = lambda name: F.col("d")[name].try_cast("int")
-    pages = judged.where("reason is null").select(
+    pages = read.select(
         typed["fetch_id"].alias("fetch_id"),
         typed["playlist_uri"].alias("playlist_uri"),
         typed["snapshot_date"].alias("snapshot_date"),
@@ -78,6 +86,7 @@ def playlist_responses(spark: SparkSession, folder: str) -> tuple[DataFrame, Dat
         number("total").alias("total"),
         typed["fetched_at"].alias("fetched_at"),
         F.col("object_key").alias("source_key"),
-        F.transform(items, _item).alias("items"),
+        _items(items).alias("items"),
+        reason.alias("reason"),
     )
-    return pages.select(*PLAYLIST_PAGES.fieldNames()), judged.where("reason is not null").select("object_key", "reason")
+    return pages.select(*PLAYLIST_PAGES.fieldNames(), "reason")
