@@ -38,6 +38,9 @@ HELD_WORDS = 400_000
 CLASS_BITS = 6
 CLASSES = 1 << CLASS_BITS
 TEXTS_AT_ONCE = 500
+# Words whose mixing weights are learned one after another, and those that are predicted before the weights change.
+WORDS_A_PART = 50_000
+WORDS_A_STEP = 500
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -132,23 +135,59 @@ class MixingModel:
         return found
 
 
-def learn_mixer(seen: np.ndarray, words: Sequence[bytes], rate: float = 0.02) -> MixingModel:
-    """Learn the mixing weights online from words of the corpus, each left out of the counts that predict it."""
+def _start_mixer(seen: np.ndarray) -> tuple[MixingModel, np.ndarray]:
+    """A mixer that has learned nothing yet, and the chance of a one that stands for each bin of its answers."""
     gates = 3 * (len(ORDERS) + 1)
-    middles = _squash((np.arange(BINS) + 0.5) / BINS * 24 - 12)
-    model = MixingModel(seen, np.full((gates, len(ORDERS)), 0.3), np.tile(middles, (gates, 1)))
-    hits, ones = np.full((gates, BINS), 20.0), 20.0 * np.tile(middles, (gates, 1))
-    for start in range(0, len(words), 100):
-        _, letters, contexts = _spelling(words[start : start + 100])
+    middles = np.tile(_squash((np.arange(BINS) + 0.5) / BINS * 24 - 12), (gates, 1))
+    return MixingModel(seen, np.full((gates, len(ORDERS)), 0.3), middles), middles
+
+
+def _learn_part(seen: np.ndarray, words: Sequence[bytes], rate: float = 0.02) -> np.ndarray:
+    """Learn online from some words, each left out of the counts that predict it.
+
+    Returns one row per gate: the weights times the bits seen, those bits, and for
+    every bin of the mixer's answers how many bits fell there and how many were ones.
+    """
+    model, _ = _start_mixer(seen)
+    gates = len(model.weights)
+    hits, ones = np.zeros(gates * BINS), np.zeros(gates * BINS)
+    for start in range(0, len(words), WORDS_A_STEP):
+        _, letters, contexts = _spelling(words[start : start + WORDS_A_STEP])
         for bit, slots in _bits(letters, contexts):
             votes, gate = _inputs(seen, slots, bit)
             p, column = model._predict(votes, gate)
-            np.add.at(hits, (gate, column), 1)
-            np.add.at(ones, (gate, column), bit)
-            errors = np.zeros_like(model.weights)
-            np.add.at(errors, gate, ((bit - p) * votes).T)
+            place = gate * BINS + column
+            hits += np.bincount(place, minlength=gates * BINS)
+            ones += np.bincount(place, bit, gates * BINS)
+            missed = (bit - p) * votes
+            errors = np.stack([np.bincount(gate, one, gates) for one in missed], axis=1)
             model.weights += rate * errors / np.maximum(1, np.bincount(gate, minlength=gates))[:, None] ** 0.5
-    model.refined = np.clip(ones / hits, 1e-6, 1 - 1e-6)
+    bits = hits.reshape(gates, BINS).sum(axis=1, keepdims=True)
+    return np.hstack([model.weights * bits, bits, hits.reshape(gates, BINS), ones.reshape(gates, BINS)])
+
+
+def learn_mixer(seen: np.ndarray, words: DataFrame, distinct: int) -> MixingModel:
+    """The mixing weights learned from all training words.
+
+    Words are dealt by their hash into parts of about ``WORDS_A_PART``, so that the
+    result doesn't depend on how files are split. Each part learns on its own; a gate's
+    weights are the mean over the parts, which count as much as they have seen of it.
+    """
+
+    def learn(part: pd.DataFrame) -> pd.DataFrame:
+        learned = _learn_part(seen, part.sort_values(["order", "word"])["word"].tolist())
+        return pd.DataFrame({"part": part["part"][:1], "learned": [learned.tobytes()]})
+
+    hashed = words.where("n > 0").select("word", F.xxhash64("word").alias("order"))
+    dealt = hashed.withColumn("part", F.pmod("order", F.lit(1 + distinct // WORDS_A_PART)))
+    model, middles = _start_mixer(seen)
+    total = np.zeros((len(middles), len(ORDERS) + 1 + 2 * BINS))
+    # One row of some kilobytes a part comes back; their order makes the sums repeatable.
+    for row in sorted(dealt.groupBy("part").applyInPandas(learn, "part long, learned binary").collect()):
+        total += np.frombuffer(row.learned).reshape(total.shape)
+    weights, bits, hits, ones = np.split(total, np.cumsum([len(ORDERS), 1, BINS]), axis=1)
+    model.weights = np.where(bits > 0, weights / np.maximum(1, bits), model.weights)
+    model.refined = np.clip((ones + 20 * middles) / (hits + 20), 1e-6, 1 - 1e-6)
     return model
 
 
@@ -329,8 +368,7 @@ def score_texts(documents: DataFrame, held_out: Column, common_words: int = COMM
     train_tokens, kinds = total + ends, distinct + (ends > 0)
     end = (ends + 1) / (train_tokens + 2)
 
-    drawn = words.where("n > 0").orderBy(F.xxhash64("word"), "word").limit(20_000).select("word").toPandas()["word"]
-    model = learn_mixer(gather_bits(words), [bytes(word) for word in drawn])
+    model = learn_mixer(gather_bits(words), words, distinct)
     unseen = max(once, 1) / max(total, 1) if total else 1.0
 
     def spell(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
