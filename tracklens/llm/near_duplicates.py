@@ -16,7 +16,7 @@ from tracklens.operators.overlap import shared_members
 WORDS_PER_SHINGLE = 5
 TREES = 12
 DEPTH = 5
-# Texts under one prefix that a task compares with each other; with more, the prefix grows.
+# Texts under one prefix that a task compares with each other or with as many others.
 BUCKET = 1024
 # Texts of a group whose links a task counts at a time.
 BLOCK = 1024
@@ -58,12 +58,12 @@ def _signature(runs: np.ndarray) -> np.ndarray | None:
 @F.pandas_udf(DoubleType())
 def jaccard(left: pd.Series, right: pd.Series) -> pd.Series:
     """Exact Jaccard similarity of two texts' shingles, from their word hashes."""
-    found = []
-    for a, b in zip(left, right):
-        a, b = shingles(a), shingles(b)
-        both = len(np.intersect1d(a, b, assume_unique=True))
-        found.append(both / max(1, len(a) + len(b) - both))
-    return pd.Series(found)
+    return pd.Series([_similarity(shingles(a), shingles(b)) for a, b in zip(left, right)], dtype=float)
+
+
+def _similarity(a: np.ndarray, b: np.ndarray) -> float:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both / max(1, len(a) + len(b) - both)
 
 
 def _other_way(links: DataFrame) -> DataFrame:
@@ -128,47 +128,47 @@ def _slack(least: float) -> float:
     return 4 * (least * (1 - least) / (TREES * DEPTH)) ** 0.5
 
 
-def _closest_of_groups(least: float):
-    """For the texts of one bucket: the pair of any two groups whose signatures agree most, if they may be similar."""
-
-    def closest(rows: pd.DataFrame) -> pd.DataFrame:
-        signatures, (groups, names) = np.vstack(rows["signature"]), pd.factorize(rows["group"])
-        texts, best = rows["text"].to_numpy(), {}
-        for place in range(len(rows) - 1):
-            share = (signatures[place + 1 :] == signatures[place]).mean(axis=1)
-            for other in np.flatnonzero((share >= least - _slack(least)) & (groups[place + 1 :] != groups[place])):
-                pair = tuple(sorted((groups[place], groups[place + 1 + other])))
-                best[pair] = max(best.get(pair, (0, 0, 0)), (share[other], place, place + 1 + other))
-        return pd.DataFrame({"a": [texts[a] for _, a, _ in best.values()], "b": [texts[b] for _, _, b in best.values()]})
-
-    return closest
+def _links_between_groups(least: float):
+    """Links between two blocks of texts under one prefix, or within one: enough to join all groups that have any."""
 
-
-def _remaining(texts: DataFrame, least: float, shortest: int) -> DataFrame:
-    """Pairs to compare among all texts that share a prefix and are not in one group yet.
-
-    A task compares the signatures of everything under one prefix. Where too many
-    texts share it, longer prefixes part them, up to twice a tree's depth.
+    def link(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        texts, groups = rows["text"].to_numpy(), pd.factorize(rows["group"])[0].copy()
+        left, right = (np.flatnonzero(rows["own"] == block) for block in key[1:])
+        signatures, runs, found = np.vstack(rows["signature"]), [shingles(words) for words in rows["words"]], []
+        facing = signatures[right]
+        for place in left:
+            likely = (facing == signatures[place]).mean(axis=1) >= least - _slack(least)
+            for other in right[likely & (groups[right] != groups[place])]:
+                # An earlier link may have joined the two groups by now.
+                if groups[other] != groups[place] and _similarity(runs[place], runs[other]) >= least:
+                    found.append(sorted((texts[place], texts[other]), reverse=True))
+                    groups[groups == groups[other]] = groups[place]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=object)
+
+    return link
+
+
+def _remaining(texts: DataFrame, documents: DataFrame, least: float, depth: int) -> DataFrame:
+    """Links between texts that share a prefix and are not in one group yet.
+
+    All texts under a prefix meet, however many they are: they are dealt into
+    blocks, and each task compares two of these. Signatures rule out the clearly
+    different pairs, the others are compared shingle by shingle, and only links leave.
     """
-    found, crowded = None, None
-    for depth in range(shortest, 2 * DEPTH + 1):
-        prefix = lambda tree, size: F.xxhash64(F.lit(tree), F.slice("signature", tree * DEPTH + 1, size))
-        both = F.explode(F.array(*[F.struct(prefix(t, depth - 1).alias("above"), prefix(t, depth).alias("prefix")) for t in range(TREES)]))
-        placed = texts.select("text", "group", both.alias("p")).select("text", "group", "p.above", "p.prefix")
-        if crowded is not None:
-            placed = placed.join(crowded, "above", "left_semi")
-        buckets = placed.groupBy("prefix").agg(
-            F.count("*").alias("texts"), F.min("text").alias("b"), F.max("text").alias("a"), (F.min("group") < F.max("group")).alias("mixed")
-        )
-        buckets = store(buckets.where("mixed"), "buckets")
-        several = placed.join(buckets.where(f"texts between 3 and {BUCKET}").select("prefix"), "prefix").select("text", "group", "prefix")
-        near = several.join(texts.select("text", "signature"), "text").groupBy("prefix").applyInPandas(_closest_of_groups(least), "a binary, b binary")
-        near = near.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).unionAll(buckets.where("texts = 2").select("a", "b"))
-        found = near if found is None else found.unionAll(near)
-        crowded = buckets.where(F.col("texts") > BUCKET).select(F.col("prefix").alias("above"))
-        if crowded.isEmpty():
-            break
-    return found.distinct()
+    prefix = lambda tree: F.xxhash64(F.lit(tree), F.slice("signature", tree * DEPTH + 1, depth))
+    placed = texts.select("text", "group", F.explode(F.array(*[prefix(t) for t in range(TREES)])).alias("prefix"))
+    buckets = placed.groupBy("prefix").agg(
+        F.count("*").alias("texts"), F.min("text").alias("b"), F.max("text").alias("a"), (F.min("group") < F.max("group")).alias("mixed")
+    )
+    buckets = store(buckets.where("mixed"), "buckets")
+    alone = _verified(buckets.where("texts = 2").select("a", "b").distinct(), texts, documents, least)
+    blocks = F.ceil(F.col("texts") / BUCKET)
+    several = placed.join(buckets.where("texts > 2").select("prefix", "texts"), "prefix").select(
+        "text", "group", "prefix", F.pmod(F.xxhash64("text"), blocks).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")
+    )
+    bodies = _bodies(texts, several.select("text").distinct(), documents).join(texts.select("text", "signature"), "text")
+    meeting = several.join(bodies, "text").groupBy("prefix", F.least("own", "other"), F.greatest("own", "other"))
+    return alone.unionAll(meeting.applyInPandas(_links_between_groups(least), "a binary, b binary")).distinct()
 
 
 def _bodies(texts: DataFrame, wanted: DataFrame, documents: DataFrame) -> DataFrame:
@@ -271,8 +271,11 @@ def near_duplicates(documents: DataFrame, least: float = 0.8, depths: Sequence[i
     grouped = texts.where("signature is not null").withColumn("group", F.col("text"))
     links, groups = None, None
     for turn, depth in enumerate([*depths, None]):
-        pairs = _candidates(grouped, depth, turn) if depth else _remaining(grouped, least, min(depths))
-        found = store(_verified(pairs, texts, documents, least), "similar")
+        if depth:
+            near = _verified(_candidates(grouped, depth, turn), texts, documents, least)
+        else:
+            near = _remaining(grouped, documents, least, min(depths))
+        found = store(near, "similar")
         links = found if links is None else links.unionAll(found)
         groups = store(connected(links), "groups")
         grouped = store(
