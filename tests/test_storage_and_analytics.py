@@ -269,3 +269,19 @@ def test_archive_report_set_reads_back_the_archive_profile(spark):
         F.col("mean_value").alias("avg"),
     )
     same(back, want)
+
+
+def test_feature_changes_move_each_observation_once(spark):
+    from tests.test_plans import plan_text
+    from tracklens.operators.long_history import explain_change
+    from tracklens.schemas import MEASURES
+
+    # Track b is away on the second date, and c has no energy on the first.
+    listed = [("p", 1, "a", 1.0), ("p", 1, "b", 3.0), ("p", 1, "c", None), ("p", 2, "a", 2.0), ("p", 2, "c", 4.0), ("p", 3, "b", 5.0), ("p", 3, "a", 2.0)]
+    rows = spark.createDataFrame(listed, "playlist string, day int, uri string, value double")
+    others = [f"cast(null as double) {name}" for name in MEASURES if name != "energy"]
+    changes = explain_change(rows.selectExpr("playlist", "date_add(date'2024-01-01', day) date", "uri", "value energy", *others))
+    got = [tuple(r)[4:] for r in changes.orderBy("date").collect()]
+    assert got == [(1, 1, 1, 1.0, 1.0, -1.0, 1.0), (1, 1, 1, 0.5, 1.5, -1.0, 0.0)]
+    moved = [line for line in plan_text(changes).splitlines() if "hashpartitioning" in line and "uri" in line]
+    assert len(moved) == 1

@@ -81,38 +81,46 @@ def explain_change(observations: DataFrame) -> DataFrame:
     """Changes of a playlist's mean measures, split by tracks that entered, left and stayed.
 
     Each date is compared with the playlist's latest earlier one that has values
-    of the measure. A track's values of a date are summed first; every such sum
-    then serves its own date and, as the past, the next one.
+    of the measure. Observations are shuffled once, all measures side by side, to
+    line up each track's dates in a playlist. A track then brings the values of
+    its own earlier date along, and only sums a date leave the tasks.
     """
-    long = unpivot_measures(observations, ["playlist", "date", "uri"]).where("value is not null")
-    tracks = long.groupBy("playlist", "feature", "date", "uri").agg(F.count("value").alias("n"), F.sum("value").alias("total"))
-    in_order = Window.partitionBy("playlist", "feature").orderBy("date")
-    dates = tracks.select("playlist", "feature", "date").distinct()
-    dates = dates.withColumn("prev_date", F.lag("date").over(in_order)).withColumn("next_date", F.lead("date").over(in_order))
-    dated = tracks.join(dates, ["playlist", "feature", "date"])
-    nothing = lambda name, kind: F.lit(0).cast(kind).alias(name)
     keys = ["playlist", "feature"]
-    now = dated.where("prev_date is not null").select(
-        *keys, "date", "prev_date", "uri", "n", "total", nothing("old_n", "long"), nothing("old_total", "double")
+    values = observations.dropna(subset=["playlist", "date"]).select(
+        "playlist", "uri", "date", *[F.col(m).cast("double").alias(m) for m in MEASURES]
     )
-    before = dated.where("next_date is not null").select(
-        *keys, F.col("next_date").alias("date"), F.col("date").alias("prev_date"), "uri",
-        nothing("n", "long"), nothing("total", "double"), F.col("n").alias("old_n"), F.col("total").alias("old_total"),
+    sums = [F.struct(F.count(m).alias("n"), F.sum(m).alias("total")).alias(m) for m in MEASURES]
+    tracks = values.repartition("playlist", "uri").groupBy("playlist", "uri", "date").agg(*sums)
+    earlier = Window.partitionBy("playlist", "uri").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    valued = lambda m: F.when(F.col(m)["n"] > 0, F.struct("date", f"{m}.n", f"{m}.total"))
+    sides = [F.struct(F.lit(m).alias("feature"), F.col(m).alias("now"), F.last(valued(m), ignorenulls=True).over(earlier).alias("old")) for m in MEASURES]
+    long = tracks.select("playlist", "date", F.array(*sides).alias("sides")).select("playlist", "date", F.inline("sides")).where("now.n > 0")
+    by_earlier = long.groupBy(*keys, "date", F.col("old.date").alias("old_date")).agg(
+        F.count("*").alias("tracks"),
+        *[F.sum(f"{side}.{name}").alias(f"{side}_{name}") for side in ("now", "old") for name in ("n", "total")],
     )
-    sums = [F.sum(name).alias(name) for name in ("n", "total", "old_n", "old_total")]
-    both = now.unionAll(before).groupBy(*keys, "date", "prev_date", "uri").agg(*sums)
-    stays = (F.col("n") > 0) & (F.col("old_n") > 0)
-    of_stayed = lambda name: F.sum(F.when(stays, F.col(name)))
-    m1, m0 = F.sum("total") / F.sum("n"), F.sum("old_total") / F.sum("old_n")
-    s1 = of_stayed("total") / of_stayed("n")
-    s0 = of_stayed("old_total") / of_stayed("old_n")
-    return both.groupBy("playlist", "date", "feature", "prev_date").agg(
-        F.count(F.when(F.col("old_n") == 0, 1)).alias("entered"),
-        F.count(F.when(F.col("n") == 0, 1)).alias("departed"),
-        F.count(F.when(stays, 1)).alias("stayed"),
-        round_stat(m1 - m0, 6).alias("delta"),
-        round_stat(m1 - s1, 6).alias("by_entered"),
-        round_stat(s0 - m0, 6).alias("by_departed"),
+    # The tracks of the previous date are those with the latest earlier date, if that is the playlist's own.
+    latest = F.struct("old_date", "tracks", "now_n", "now_total", "old_n", "old_total")
+    dates = by_earlier.groupBy(*keys, "date").agg(
+        F.sum("tracks").alias("tracks"), (F.sum("now_total") / F.sum("now_n")).alias("mean"), F.max_by(latest, "old_date").alias("latest")
+    )
+    in_order = Window.partitionBy(*keys).orderBy("date")
+    before = {f"prev_{name}": F.lag(name).over(in_order) for name in ("date", "tracks", "mean")}
+    compared = dates.withColumns(before).where("prev_date is not null")
+    stayed = compared.withColumn("stayed", F.when(F.col("latest.old_date") == F.col("prev_date"), F.col("latest")))
+    count = F.coalesce("stayed.tracks", F.lit(0).cast("long"))
+    s1, s0 = F.col("stayed.now_total") / F.col("stayed.now_n"), F.col("stayed.old_total") / F.col("stayed.old_n")
+    return stayed.select(
+        "playlist",
+        "date",
+        "feature",
+        "prev_date",
+        (F.col("tracks") - count).alias("entered"),
+        (F.col("prev_tracks") - count).alias("departed"),
+        count.alias("stayed"),
+        round_stat(F.col("mean") - F.col("prev_mean"), 6).alias("delta"),
+        round_stat(F.col("mean") - s1, 6).alias("by_entered"),
+        round_stat(s0 - F.col("prev_mean"), 6).alias("by_departed"),
         round_stat(s1 - s0, 6).alias("by_stayed"),
     )
 
