@@ -9,6 +9,7 @@ import pytest
 from tests.conftest import data_dir
 from tracklens.operators import forecast, overlap, similar
 from tracklens.plans import core, suggestions
+from tracklens.schemas import FEATURES
 
 
 def brute_partners(sets, count):
@@ -95,3 +96,13 @@ def test_forecast_beats_the_mean_and_ignores_the_future(spark):
     both = got[got["date"] == dates[-1]].merge(again, on=keys)
     assert len(both) and np.allclose(both["predicted_x"], both["predicted_y"])
     assert forecast.forecast_popularity(observations.where(observations.date == dates[0])).count() == 0
+
+
+def test_forecast_reads_the_observations_once(spark, scratch):
+    rows = [("p", f"2024-01-{day:02d}", pos, f"t{pos}", 10.0 * pos + day) for day in range(1, 9) for pos in range(6)]
+    columns = [f"cast(0.1 * pos as double) {name}" for name in FEATURES]
+    made_up = spark.createDataFrame(rows, "playlist string, day string, pos int, uri string, popularity double")
+    made_up.selectExpr("playlist", "date(day) date", "pos", "uri", "popularity", *columns).write.parquet(f"{scratch}/observations")
+    got = forecast.forecast_popularity(spark.read.parquet(f"{scratch}/observations"))
+    assert got.count() == 12
+    assert not [file for file in got.inputFiles() if scratch in file]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -35,6 +35,13 @@ def unique_subdir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Write a table that several later steps read to the shared work folder, and read it from there."""
+    path = unique_subdir(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def use_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` write below the shared work folder.
 

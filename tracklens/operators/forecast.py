@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracklens.functions.planning import stored
 from tracklens.schemas import FEATURES
 
 
@@ -39,9 +40,11 @@ def forecast_popularity(observations: DataFrame, held_share: float = 0.25) -> Da
     from the others. It sees a track's own features and what was known before the
     date, never a popularity of the same or a later date. Missing features take
     their mean. Returns playlist, date, pos, uri, actual and predicted (0 to 100);
-    with a single date there is nothing to learn from and no row.
+    with a single date there is nothing to learn from and no row. Observations,
+    and then their pasts, are stored once, as the learner reads them many times.
     """
-    rated = observations.where(F.col("popularity").isNotNull())
+    columns = ["playlist", "date", "pos", "uri", *FEATURES, "popularity"]
+    rated = stored(observations.where(F.col("popularity").isNotNull()).select(*columns), "rated")
     dates = [row.date for row in rated.select("date").distinct().orderBy("date").collect()]
     if len(dates) < 2:
         return _result(rated.where("false").withColumn("prediction", F.lit(0.0)))
@@ -49,7 +52,7 @@ def forecast_popularity(observations: DataFrame, held_share: float = 0.25) -> Da
     means = rated.where(F.col("date") < first_held).agg(*[F.avg(c).alias(c) for c in [*FEATURES, "popularity"]]).first()
     base = F.coalesce("list_past", "past", F.lit(means["popularity"]))
     known = F.col("track_past").isNotNull()
-    inputs = with_past(rated).withColumns(
+    inputs = stored(with_past(rated), "with-past").withColumns(
         {
             **{f"x_{c}": F.coalesce(F.col(c).cast("double"), F.lit(means[c] or 0.0)) for c in FEATURES},
             "x_base": base,
