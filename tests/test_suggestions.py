@@ -106,3 +106,14 @@ def test_forecast_reads_the_observations_once(spark, scratch):
     got = forecast.forecast_popularity(spark.read.parquet(f"{scratch}/observations"))
     assert got.count() == 12
     assert not [file for file in got.inputFiles() if scratch in file]
+
+
+def test_owners_of_many_members_are_compared_in_slices(spark):
+    pick = random.Random(3)
+    # Made-up lists: one holds every track, the others a few each.
+    sets = {(1, "huge", f"t{i}") for i in range(3000)}
+    sets |= {(1, f"p{i}", f"t{track}") for i in range(30) for track in pick.sample(range(300), 40)}
+    frame = spark.createDataFrame(sorted(sets), "day int, owner string, member string")
+    for block in (8, 128):
+        found = overlap.top_partners(frame, "day", 5, block, rows=500).collect()
+        assert {(r.day, r.owner, r["rank"]): (r.other, r.shared, pytest.approx(r.jaccard)) for r in found} == brute_partners(sets, 5)
