@@ -261,3 +261,16 @@ def test_emptied_dates_and_late_registrations_reach_all_tables(spark, scratch):
     assert check() == {"2024-05-11", "2024-05-18"}
     land("playlist_pages", [page(5, "p:1", "2024-05-04", 7, "b")])
     assert check() == {"2024-05-04", "2024-05-11", "2024-05-18"}
+
+
+def test_feature_versions_move_records_once(spark):
+    from tests.test_plans import plan_text
+    from tracklens.operators.lookups import versions_of_records
+    from tracklens.schemas import FEATURES
+
+    records = spark.range(4).selectExpr(
+        "'t' uri", "id request_id", "0 idx", "timestamp_ntz'2024-01-01 00:00:00' requested_at", "date'2024-01-01' lookup_date",
+        *[f"double(id) {name}" for name in FEATURES],
+    )
+    plan = plan_text(versions_of_records(records))
+    assert "hashpartitioning(request_id" not in plan and "REPARTITION_BY_COL" in plan

@@ -10,8 +10,8 @@ from tracklens.schemas import FEATURES
 JOIN_KEY = ["playlist_uri", "snapshot_date", "uri"]
 
 
-def _matched(snap: DataFrame, catalog: DataFrame, how: str) -> DataFrame:
-    cat = catalog.select(*JOIN_KEY, "lookup_date", *FEATURES)
+def _matched(snap: DataFrame, catalog: DataFrame, how: str, *more: str) -> DataFrame:
+    cat = catalog.select(*JOIN_KEY, "lookup_date", *FEATURES, *more)
     return snap.join(cat, JOIN_KEY, how)
 
 
@@ -25,7 +25,16 @@ def enrich(snap: DataFrame, catalog: DataFrame, run_date: bool = False) -> DataF
     ``date`` is the snapshot day. With ``run_date`` it is the day the lookup
     ran instead, as the legacy job stamped it, and ``snapshot_date`` is kept.
     """
-    joined = _matched(snap, catalog, "inner")
+    return dated(_matched(snap, catalog, "inner"), run_date)
+
+
+def with_features(snap: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All snapshot rows with their features; ``matched`` is null where the catalog has none."""
+    return _matched(snap, catalog.withColumn("matched", F.lit(True)), "left", "matched")
+
+
+def dated(joined: DataFrame, run_date: bool = False) -> DataFrame:
+    """Observations from snapshot rows that have their features (see ``enrich``)."""
     date = F.col("lookup_date") if run_date else F.col("snapshot_date")
     extra = [F.col("snapshot_date")] if run_date else []
     return joined.select(

@@ -131,8 +131,11 @@ def feature_versions(responses: DataFrame) -> DataFrame:
 
 
 def versions_of_records(records: DataFrame) -> DataFrame:
-    """Feature versions from valid lookup records (see ``feature_versions``)."""
-    records = records.dropDuplicates(["request_id", "idx"])
+    """Feature versions from valid lookup records (see ``feature_versions``).
+
+    Records move once, to their track and day, where copies of a request meet as well.
+    """
+    records = records.repartition("uri", "lookup_date").dropDuplicates(["uri", "lookup_date", "request_id", "idx"])
     vector = F.struct(*FEATURES)
     in_day = Window.partitionBy("uri", "lookup_date").orderBy(*RECORD_ORDER)
     marked = records.select("uri", "lookup_date", "requested_at", "request_id", "idx", vector.alias("v")).withColumn(

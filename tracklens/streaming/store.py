@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracklens.functions.planning import use_checkpoint_dir
+from tracklens.functions.planning import stored, use_checkpoint_dir
 from tracklens.operators import catalog as cat
 from tracklens.operators import enrich as enr
 from tracklens.operators import lookups as lookups_ops
@@ -183,7 +183,7 @@ class TrackingStore:
         pages = self.landed(self.pages, PLAYLIST_PAGES, dates)
         if pages is None:
             return
-        labelled = snap.label_pages(pages, registry)
+        labelled = stored(snap.label_pages(pages, registry), "labelled")
         entries = snap.snapshot_entries(pages, registry, labelled)
         rows = entries.where(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS)
         self.replace_dates(rows, self.snapshots, "snapshot_date", dates)
@@ -233,12 +233,11 @@ class TrackingStore:
             status = rows.withColumn("reason", F.lit("no_features"))
         else:
             catalog = catalog.where(F.col("snapshot_date").isin(dates))
-            obs = enr.enrich(rows, catalog).select(*OBSERVATION_COLUMNS)
-            self.replace_dates(obs, self.observations, "date", dates)
-            matched = catalog.select(*enr.JOIN_KEY).withColumn("matched", F.lit(True))
-            status = rows.join(matched, enr.JOIN_KEY, "left").select(
-                *rows.columns, F.when(F.col("matched").isNull(), F.lit("no_features")).alias("reason")
-            )
+            # Both tables come from one join.
+            joined = stored(enr.with_features(rows, catalog), "joined")
+            matched = joined.where(F.col("matched"))
+            self.replace_dates(enr.dated(matched).select(*OBSERVATION_COLUMNS), self.observations, "date", dates)
+            status = joined.select(*rows.columns, F.when(F.col("matched").isNull(), F.lit("no_features")).alias("reason"))
         self.replace_dates(status, self.entry_status, "snapshot_date", dates)
 
     def unmatched_entries(self) -> DataFrame | None:
