@@ -269,7 +269,7 @@ def test_feature_versions_move_records_once(spark):
     from tracklens.schemas import FEATURES
 
     records = spark.range(4).selectExpr(
-        "'t' uri", "id request_id", "0 idx", "timestamp_ntz'2024-01-01 00:00:00' requested_at", "date'2024-01-01' lookup_date",
+        "concat('t', id % 2) uri", "id request_id", "int(id % 3) idx", "timestamp_ntz'2024-01-01 00:00:00' requested_at", "date_add(date'2024-01-01', int(id)) lookup_date",
         *[f"double(id) {name}" for name in FEATURES],
     )
     plan = plan_text(versions_of_records(records))
