@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,8 @@ PIECE = 24
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 SPELLED_OUT = re.compile(r"\s\S(?:\s\S){2,}(?=\s|$)")
 CACHED_WORDS = 300_000
+# Training words that are compared with the landmarks at a time.
+WORDS_AT_ONCE = 1024
 
 
 def words_of(text: str) -> set[str]:
@@ -75,20 +78,21 @@ def subsequences(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 
 def _kernel(words: Sequence[str], landmarks: Sequence[str]) -> np.ndarray:
-    rows, slots, weights = subsequences(words)
     marks, mark_slots, mark_weights = subsequences(landmarks)
     # Only slots that a landmark has matter; number these from 0.
     used, mark_slots = np.unique(mark_slots, return_inverse=True)
     number = np.full(TABLE, -1, np.int32)
     number[used] = np.arange(len(used))
-    shared = number[slots] >= 0
-    rows, slots, weights = rows[shared], number[slots[shared]], weights[shared]
-    columns = []
-    for mark in range(len(landmarks)):
-        own = marks == mark
-        table = np.bincount(mark_slots[own], mark_weights[own], len(used))
-        columns.append(np.bincount(rows, table[slots] * weights, len(words)))
-    return np.stack(columns, axis=1)
+    tables = [np.bincount(mark_slots[marks == mark], mark_weights[marks == mark], len(used)) for mark in range(len(landmarks))]
+    alike = np.empty((len(words), len(landmarks)))
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        some = words[start : start + WORDS_AT_ONCE]
+        rows, slots, weights = subsequences(some)
+        shared = number[slots] >= 0
+        rows, slots, weights = rows[shared], number[slots[shared]], weights[shared]
+        for mark, table in enumerate(tables):
+            alike[start : start + len(some), mark] = np.bincount(rows, table[slots] * weights, len(some))
+    return alike
 
 
 def _svm(features: np.ndarray, signs: np.ndarray, cost: np.ndarray, rounds: int = 400) -> np.ndarray:
@@ -127,26 +131,29 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -50, 50)))
 
 
-def _without_copies(texts: Sequence[str], toxic: Sequence[int]) -> tuple[list[set[str]], np.ndarray]:
-    """Words and labels of the texts, without near copies, which would make all their words look telling."""
+def _without_copies(texts: Sequence[str], toxic: Sequence[int]) -> tuple[list[tuple[str, ...]], np.ndarray]:
+    """Words and labels of the texts, without near copies, which would make all their words look telling.
+
+    Texts that have a word in common share one string for it.
+    """
     bags, labels, known = [], [], set()
     for text, label in zip(texts, toxic):
         words = text.split()
         runs = {" ".join(words[i : i + 3]).encode() for i in range(max(1, len(words) - 2))}
         marks = {(seed, min(zlib.crc32(run, seed) for run in runs)) for seed in range(3)}
         if not marks & known:
-            bags.append(words_of(text))
+            bags.append(tuple(map(intern, words_of(text))))
             labels.append(bool(label))
         known |= marks
     return bags, np.array(labels, bool)
 
 
-def _parts(word: str) -> set[str]:
+def _parts(word: str) -> tuple[str, ...]:
     marked = f"^{word}$"
-    return {marked[i : i + 5] for i in range(max(1, len(marked) - 4))}
+    return tuple(intern(marked[i : i + 5]) for i in range(max(1, len(marked) - 4)))
 
 
-def _pointed(bags: list[set[str]], toxic: np.ndarray) -> list[str]:
+def _pointed(bags: list[tuple[str, ...]], toxic: np.ndarray) -> list[str]:
     """Words of toxic texts that set these apart, judged by their five-letter parts."""
     bad, good = Counter(), Counter()
     parted = {word: _parts(word) for bag in bags for word in bag}
@@ -156,7 +163,7 @@ def _pointed(bags: list[set[str]], toxic: np.ndarray) -> list[str]:
     value = {w: max(worth[p] for p in parted[w]) for bag, label in zip(bags, toxic) if label for w in bag}
     least = max(3, 0.02 * toxic.sum())
     found = {word for word, v in value.items() if v >= least}
-    return sorted(found | {max(sorted(bag), key=value.get) for bag, t in zip(bags, toxic) if t and bag and not bag & found})
+    return sorted(found | {max(sorted(bag), key=value.get) for bag, t in zip(bags, toxic) if t and bag and found.isdisjoint(bag)})
 
 
 def train(texts: Sequence[str], toxic: Sequence[int], landmarks: int = 300, seed: int = 0) -> ToxicityModel:
@@ -175,7 +182,7 @@ def train(texts: Sequence[str], toxic: Sequence[int], landmarks: int = 300, seed
     negatives = sorted({*often[:3000], *pick.permutation(often[3000:])[:9000].tolist()})
     positives = _pointed(bags, toxic)
     if not positives or not negatives:
-        return ToxicityModel(np.zeros(0, np.int32), np.zeros(0), 0.0, 0.0, -5.0 if not positives else 5.0)
+        return ToxicityModel(np.zeros(0, np.int32), np.zeros(0, np.float32), 0.0, 0.0, -5.0 if not positives else 5.0)
     for last in (False, True):
         half = pick.permutation(positives)[: landmarks // 2].tolist()
         chosen = half + pick.permutation(negatives)[: landmarks - len(half)].tolist()
@@ -223,8 +230,8 @@ def toxicity_score(model: ToxicityModel):
     return score
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, usable: Column, each: int, longest: int) -> pd.DataFrame:
-    """A bounded training sample: up to ``each`` toxic and ``each`` x 2 clean texts of at most ``longest`` characters.
+def labelled_sample(documents: DataFrame, labels: DataFrame, usable: Column, each: int, longest: int) -> DataFrame:
+    """A bounded training sample, text and toxic: up to ``each`` toxic and ``each`` x 2 clean texts of at most ``longest`` characters.
 
     ``usable`` is a condition on doc_id. The choice follows a hash of the id.
     Only ids are sorted; then the chosen texts are read.
@@ -239,9 +246,25 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, usable: Column, eac
     chosen = first("toxic > 0", each).unionAll(first("toxic <= 0", 2 * each))
     ids = {row.doc_id: row.toxic for row in chosen.collect()}
     texts = documents.where(F.col("doc_id").isin(list(ids))).where(F.length("text") <= longest)
+    toxic = F.col("doc_id").isin([doc_id for doc_id, label in ids.items() if label > 0])
     # Ids may repeat, so the texts are bounded too: equal ones count once, and the choice is always the same.
-    sample = texts.select("doc_id", "text").distinct().orderBy("doc_id", F.xxhash64("text")).limit(6 * each).toPandas()
-    return sample.assign(toxic=sample["doc_id"].map(ids))
+    return texts.select("doc_id", "text").distinct().orderBy("doc_id", F.xxhash64("text")).limit(6 * each).select("text", toxic.alias("toxic"))
+
+
+def learn(sample: DataFrame) -> ToxicityModel:
+    """Train on a bounded sample in a task; of its texts and words nothing comes to the driver but the model."""
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = [row for batch in batches for row in zip(batch["text"], batch["toxic"])]
+        model = train([text for text, _ in rows], [toxic for _, toxic in rows])
+        yield pd.DataFrame([(model.slots.tobytes(), model.weights.tobytes(), model.bias, model.slope, model.offset)])
+
+    # The sample is sorted, and one partition keeps it so.
+    found = sample.coalesce(1).mapInPandas(fit, "slots binary, weights binary, bias double, slope double, offset double").collect()
+    if not found:
+        return train([], [])
+    slots, weights, *fitted = found[0]
+    return ToxicityModel(np.frombuffer(slots, np.int32), np.frombuffer(weights, np.float32), *fitted)
 
 
 def score_toxicity(
@@ -256,5 +279,5 @@ def score_toxicity(
     """
     kept = documents.select("doc_id", "text", "lang", "source", "n_chars")
     sample = labelled_sample(kept, labels, F.lit(True) if usable is None else usable, each, longest)
-    model = train(sample["text"].tolist(), sample["toxic"].tolist())
+    model = learn(sample)
     return kept.withColumn("score", toxicity_score(model)("text"))
