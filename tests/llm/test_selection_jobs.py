@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -150,6 +151,23 @@ def test_packed_pieces_hold_every_token(spark, tables):
     assert len(sequences) == -(-sum(row[3] for row in expected) // 4096)
 
 
+def test_words_before_marks_are_not_encoded_again(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    words = packing.WordTokenizer(path)
+    texts = ["Some words, and more words. Words!", None, "Ünïcode's (end), x2 ...", "", "<|endoftext|> words?", "more; even more:\n" * 3]
+    whole = lambda text: np.array(words.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
+    # A cache this small is emptied for every text.
+    monkeypatch.setattr(packing, "CACHED_WORDS", 2)
+    for _ in range(2):
+        assert [words.ids(pa.array([text], pa.string()))[0] for text in texts] == [whole(text) for text in texts]
+        assert words.ids(pa.array(["x", *texts])[1:]) == [whole(text) for text in texts]
+    encoded, encode = [], words._encode
+    monkeypatch.setattr(words, "_encode", lambda texts: encoded.extend(texts) or encode(texts))
+    words.known, words.older = {}, {}
+    words.ids(pa.array(["apple, pear. apple! pear; plum?"]))
+    assert sorted(" ".join(encoded).split()) == ["apple", "pear", "plum"]
+
+
 def test_two_documents_replace_the_smallest_one():
     # 60 + 30 leaves 10 empty; 60 + 21 + 19 fills the bin.
     bins = packing.best_two_fit(np.array([60, 30, 21, 19]), 100)

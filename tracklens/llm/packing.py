@@ -5,15 +5,17 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tracklens.llm.common import store
-from tracklens.llm.words import slices
+from tracklens.llm.words import NOT_SPACE, cut, slices
 
 END_ID = 1
 PIECES_PER_BLOCK = 20_000
@@ -25,7 +27,9 @@ class WordTokenizer:
     """Token ids of whole texts from a tokenizer that drops white space and marks word ends.
 
     No token of such a tokenizer spans white space, so each different word is
-    encoded once and then looked up. The cache is emptied when it is full.
+    encoded once and then looked up. A word with a mark behind it, as at the end
+    of a sentence, takes the ids of the word and of the mark. When the cache is
+    full, words that don't come up again while it fills anew are forgotten.
     """
 
     def __init__(self, path: str):
@@ -35,39 +39,73 @@ class WordTokenizer:
             raise ValueError(f"the tokenizer in {path} does not mark word ends")
         self.word_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.word_end[[number for token, number in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
-        self.known: dict[bytes, bytes] = {}
+        # Marks that the tokenizer parts from the letters before them.
+        self.marks = {
+            mark: own.tobytes()
+            for mark, own, behind in zip(punctuation, self._encode(punctuation), self._encode([f"a{mark}" for mark in punctuation]))
+            if self.word_end[behind].sum() == 1 + self.word_end[own].sum()
+        }
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [np.array(one.ids, "<u4") for one in found]
 
-    def _learn(self, words: Sequence[bytes]) -> None:
-        texts = [word.decode("utf-8") for word in words]
-        plain = [text.isalpha() for text in texts]
-        letters = [word for word, one in zip(words, plain) if one]
+    def _learn(self, words: Sequence[str]) -> None:
+        letters, marked, others = set(), [], []
+        for word in words:
+            if word.isalpha():
+                letters.add(word)
+            elif word[-1] in self.marks and word[:-1].isalpha():
+                marked.append(word)
+            else:
+                others.append(word)
+        letters.update({word[:-1] for word in marked}.difference(self.known))
         # Words of letters only are encoded in one go and parted at their ends.
-        (ids,) = self._encode([" ".join(text for text, one in zip(texts, plain) if one)])
-        ends = np.flatnonzero(self.word_end[ids]) + 1
+        letters = list(letters)
+        (ids,) = self._encode([" ".join(letters)])
+        ends = (4 * np.flatnonzero(self.word_end[ids]) + 4).tolist()
         if len(ends) == len(letters):
             data = ids.tobytes()
-            self.known.update(zip(letters, (data[4 * a : 4 * b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
-        others = [i for i, one in enumerate(plain) if not one or len(ends) != len(letters)]
-        self.known.update(zip([words[i] for i in others], (ids.tobytes() for ids in self._encode([texts[i] for i in others]))))
-
-    def ids(self, texts: Sequence[str | None]) -> list[bytes]:
-        """Every text's ids as little-endian 32-bit numbers."""
-        coded = [(text or "").encode("utf-8", "replace") for text in texts]
-        # Special tokens are recognised before letters are lower-cased.
-        words = [None if b"<|" in one else one.lower().split() for one in coded]
+            self.known.update(zip(letters, map(data.__getitem__, map(slice, [0, *ends], ends))))
+        else:
+            others += letters
+        self.known.update(zip(others, (ids.tobytes() for ids in self._encode(others))))
+        self.known.update((word, self.known[word[:-1]] + self.marks[word[-1]]) for word in marked)
+
+    def _look_up(self, words: Sequence[str]) -> list[bytes]:
+        """The ids of different words."""
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        unknown = set().union(*[own for own in words if own is not None]).difference(self.known)
-        if unknown:
-            self._learn(list(unknown))
-        known = self.known.__getitem__
-        return [
-            self._encode([text])[0].tobytes() if own is None else b"".join(map(known, own)) for text, own in zip(texts, words)
-        ]
+            self.older, self.known = self.known, {}
+        found = list(map(self.known.get, words))
+        unknown = [place for place, own in enumerate(found) if own is None]
+        again = {words[place]: self.older[words[place]] for place in unknown if words[place] in self.older}
+        self.known.update(again)
+        if len(again) < len(unknown):
+            self._learn([words[place] for place in unknown if words[place] not in again])
+        for place in unknown:
+            found[place] = self.known[words[place]]
+        return found
+
+    def ids(self, texts: pa.Array) -> list[bytes]:
+        """Every text's ids as little-endian 32-bit numbers."""
+        # Special tokens are recognised before letters are lower-cased, so texts that may hold one are encoded whole.
+        special = pc.fill_null(pc.match_substring(texts, "<|"), False)
+        words = cut(pc.if_else(special, "", pc.fill_null(texts, "")), NOT_SPACE)
+        different = words.array().dictionary_encode()
+        own = self._look_up(different.dictionary.to_numpy(zero_copy_only=False).tolist())
+        sizes = np.fromiter(map(len, own), np.int64, len(own)) // 4
+        word = different.indices.to_numpy()
+        # Each word's ids are copied to the place where the words before it end.
+        ends = np.concatenate([[0], np.cumsum(sizes[word])])
+        shift = (np.cumsum(sizes) - sizes)[word] - ends[:-1]
+        found = np.frombuffer(b"".join(own), "<u4")[np.arange(ends[-1]) + np.repeat(shift, sizes[word])]
+        borders = ends[words.first].tolist()
+        parted = [found[start:end].tobytes() for start, end in zip(borders, borders[1:])]
+        for place in np.flatnonzero(special.to_numpy(zero_copy_only=False)).tolist():
+            parted[place] = self._encode([texts[place].as_py()])[0].tobytes()
+        return parted
 
 
 @lru_cache(maxsize=1)
@@ -80,11 +118,11 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, capacity: int) -> Data
     size = 4 * capacity
     end = np.array([END_ID], "<u4").tobytes()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", TEXT_BYTES_AT_ONCE):
                 owners, rows = [], []
-                for owner, ids in enumerate(_tokenizer(tokenizer).ids(part["text"].to_pylist())):
+                for owner, ids in enumerate(_tokenizer(tokenizer).ids(part["text"])):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), size)):
                         own = ids[start : start + size]
@@ -97,7 +135,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer: str, capacity: int) -> Data
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, piece long, start long, length long, ids_crc32 long"
-    return documents.select("doc_id", "text").mapInArrow(cut, schema)
+    return documents.select("doc_id", "text").mapInArrow(pieces, schema)
 
 
 def best_two_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
