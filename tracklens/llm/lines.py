@@ -11,6 +11,8 @@ from tracklens.llm.common import store
 
 # Letters compared from either end before two whole lines are.
 END_LETTERS = 12
+# Bitmaps of 4 KB each that may be sent to all tasks.
+MOST_BITMAPS = 8192
 
 
 def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
@@ -104,14 +106,31 @@ def _lines(documents: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S"))
 
 
+def likely_wanted(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The lines whose digest ``id`` is in ``wanted``, and one in some thirty of the others.
+
+    Every wanted digest sets one bit of a bitmap, which is small enough to send to
+    all tasks. It has 32 bits for each digest up to ``MOST_BITMAPS``; with more
+    digests than that, more of the other lines pass.
+    """
+    count = min(MOST_BITMAPS, 1 + wanted.count() // 1024)
+    number = F.xxhash64("id")
+    place = {"bitmap": F.pmod(number, F.lit(count)), "bit": F.shiftrightunsigned(number, 49)}
+    # Dealt out first, so that only digests are shuffled and no half-filled bitmaps.
+    bitmaps = wanted.withColumns(place).repartition("bitmap").groupBy("bitmap").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    placed = lines.withColumns(place)
+    byte = F.conv(F.hex(F.expr("substring(bits, int(bit div 8) + 1, 1)")), 16, 10).cast("int")
+    is_set = F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1
+    return placed.join(F.broadcast(bitmaps), (placed["bitmap"] == bitmaps["bitmap"]) & is_set, "left_semi").select(*lines.columns)
+
+
 def _texts(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """The text of every line whose digest is in the column ``id``.
 
-    The digests are stored first. Spark then knows their size before it plans the
-    join, and shuffles the lines only where the digests are too many to send.
+    Most lines are not wanted, and are left out before the join shuffles texts.
     """
     wanted = store(wanted.distinct(), "wanted-lines")
-    found = _lines(documents).select(F.unhex(F.md5(F.col("line").cast("binary"))).alias("id"), "line")
+    found = likely_wanted(_lines(documents).select(F.unhex(F.md5(F.col("line").cast("binary"))).alias("id"), "line"), wanted)
     return store(found.join(wanted, "id").groupBy("id").agg(F.min("line").alias("line")), "line-texts")
 
 
